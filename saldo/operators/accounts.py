@@ -152,21 +152,20 @@ def version_overlaps(accounts: DataFrame) -> DataFrame:
     order = ["s", "e_eff", "account_number", "char_type", "currency_rk", "currency_code"]
     w = Window.partitionBy("account_rk").orderBy(*order)
     numbered = v.withColumn("rn", F.row_number().over(w))
-    # Probe rows sit at each version's end; counting version starts up to each
-    # probe gives the number of the last version starting no later than that end.
-    starts = numbered.select("account_rk", F.col("s").alias("at"), F.lit(0).alias("kind"), F.lit(None).cast("int").alias("rn"))
-    probes = numbered.select("account_rk", F.col("e_eff").alias("at"), F.lit(1).alias("kind"), "rn")
-    wc = Window.partitionBy("account_rk").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    reach = (
-        starts.unionByName(probes)
-        .withColumn("n_started", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(wc))
-        .where(F.col("kind") == 1)
-        .select("account_rk", "rn", F.col("n_started").alias("last_rn"))
+    # Each version yields a start event and an end event (one generator, no
+    # self-union).  Counting start events up to each end event gives the
+    # number of the last version starting no later than that end.
+    events = F.array(
+        F.struct(F.col("s").alias("at"), F.lit(0).alias("kind")),
+        F.struct(F.col("e_eff").alias("at"), F.lit(1).alias("kind")),
     )
-    firsts = numbered.join(reach, ["account_rk", "rn"]).where(F.col("last_rn") > F.col("rn"))
-    partners = firsts.select(
-        "account_rk", F.col("rn").alias("rn1"), F.col("s").alias("s1"), F.col("e").alias("e1"),
-        F.explode(F.sequence(F.col("rn") + 1, F.col("last_rn"))).alias("rn2"),
+    ev = numbered.select("account_rk", "rn", "s", "e", F.inline(events))
+    wc = Window.partitionBy("account_rk").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    reach = ev.withColumn("n_started", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(wc)) \
+        .where((F.col("kind") == 1) & (F.col("n_started") > F.col("rn")))
+    partners = reach.select(
+        "account_rk", F.col("s").alias("s1"), F.col("e").alias("e1"),
+        F.explode(F.sequence(F.col("rn") + 1, F.col("n_started").cast("int"))).alias("rn2"),
     )
     second = numbered.select("account_rk", F.col("rn").alias("rn2"), F.col("s").alias("s2"), F.col("e").alias("e2"))
     pairs = partners.join(second, ["account_rk", "rn2"])

@@ -72,14 +72,17 @@ def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date)
 
 def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
                  lo: str | dt.date, hi: str | dt.date,
-                 asset: str = ASSET, liability: str = LIABILITY) -> DataFrame:
+                 asset: str = ASSET, liability: str = LIABILITY, with_version: bool = False) -> DataFrame:
     """Balance mart rows for every valid account version and day of lo..hi.
 
     ``seed`` holds balances dated lo - 1 (on_date, account_rk, balance_out,
     balance_out_rub); ``turnover`` any number of rows per account and day
     with credit_amount, debet_amount and their _rub columns.  Identical
     repeated versions count once; two different versions valid on one day, or
-    two different seed rows for one account, fail the job.
+    two different seed rows for one account, fail the job.  With
+    ``with_version`` the attributes of the version valid that day
+    (account_number, char_type, currency_rk, currency_code) are appended, so
+    callers need no second join with the calendar.
     """
     lo_d, hi_d = to_py_date(lo), to_py_date(hi)
     lo_n = _dn(lo_d)
@@ -128,7 +131,7 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
 
     known = F.col("side").isin(asset, liability)
     marked = rows.select(
-        "account_rk", "kind", "dn", "key", "side",
+        "account_rk", "kind", "dn", "key", "side", "vid",
         F.sum(F.when(F.col("kind") == MOVE, F.col("a"))).over(frame(-1, -1)).alias("net"),
         F.sum(F.when(F.col("kind") == MOVE, F.col("b"))).over(frame(-1, -1)).alias("net_rub"),
         F.size(F.collect_set(F.when(F.col("kind") == DAY, F.col("vid"))).over(frame(0, 0))).alias("n_versions"),
@@ -155,7 +158,7 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
     at_lo = F.col("dn") == lo_n
     running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = cal.select(
-        "account_rk", "dn", "key", "side",
+        "account_rk", "dn", "key", "side", "vid",
         F.coalesce(sign * F.coalesce(F.col("net"), zero), zero).cast(MONEY).alias("c"),
         F.coalesce(sign * F.coalesce(F.col("net_rub"), zero), zero).cast(MONEY).alias("c_rub"),
         F.when(start, F.when(at_lo, F.coalesce(F.col("seed_a"), zero)).otherwise(zero)).alias("base"),
@@ -174,11 +177,13 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
                ignorenulls=True).over(running).alias("off_rub"),
     )
     is_known = sign.isNotNull()
+    extra = [F.col(f"vid.{c}").alias(c) for c in ("account_number", "char_type", "currency_rk", "currency_code")]
     return offs.select(
         from_day_number(F.col("dn")).alias("on_date"),
         "account_rk",
         money(F.when(is_known, F.col("off") + F.col("cum"))).alias("balance_out"),
         money(F.when(is_known, F.col("off_rub") + F.col("cum_rub"))).alias("balance_out_rub"),
+        *(extra if with_version else []),
     )
 
 
