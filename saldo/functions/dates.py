@@ -71,7 +71,7 @@ def from_day_number(n: Column) -> Column:
 def parse_date(text: Column, formats: dict[str, str] = DATE_FORMATS) -> Column:
     """Parse text in any of the accepted layouts; NULL when none matches exactly."""
     parsed = [
-        F.when(text.rlike(pattern), F.try_to_date(text, F.lit(fmt)))
+        F.when(text.rlike(pattern), F.try_to_date(text, fmt))
         for fmt, pattern in formats.items()
     ]
     return F.coalesce(*parsed)

@@ -139,6 +139,28 @@ class TableSpec:
         return [f.name for f in self.schema.fields if not f.nullable]
 
 
+DELIVERIES = T.StructType([
+    _f("run_id", T.StringType(), False),
+    _f("file_name", T.StringType(), False),
+    _f("received_at", T.TimestampType(), False),
+    _f("target_table", T.StringType()),
+    _f("content_hash", T.StringType()),
+    _f("status", T.StringType()),
+    _f("row_count", T.LongType()),
+])
+
+QUARANTINE = T.StructType([
+    _f("file_name", T.StringType(), False),
+    _f("received_at", T.TimestampType(), False),
+    _f("record_no", T.LongType()),
+    _f("reason", T.StringType()),
+    _f("raw", T.StringType()),
+])
+
+POSTING_QUARANTINE = T.StructType(
+    list(FT_POSTING_F.fields) + [_f("leg", T.StringType()), _f("account_rk", T.LongType()), _f("reason", T.StringType())]
+)
+
 TABLES = {
     "ft_posting_f": TableSpec("ds", "ft_posting_f", FT_POSTING_F),
     "ft_balance_f": TableSpec("ds", "ft_balance_f", FT_BALANCE_F),
@@ -150,6 +172,9 @@ TABLES = {
     "dm_f101_round_f": TableSpec("dm", "dm_f101_round_f", DM_F101_ROUND_F, ("from_date", "to_date")),
     "dm_f101_round_f_v2": TableSpec("dm", "dm_f101_round_f_v2", DM_F101_ROUND_F),
     "load_logs": TableSpec("logs", "load_logs", LOAD_LOGS),
+    "deliveries": TableSpec("logs", "deliveries", DELIVERIES),
+    "extract_quarantine": TableSpec("logs", "extract_quarantine", QUARANTINE),
+    "posting_quarantine": TableSpec("logs", "posting_quarantine", POSTING_QUARANTINE),
 }
 
 # Staging tables loaded from ';' extracts, and the rate table loaded from ',' files.
