@@ -144,6 +144,12 @@ class TargetRule:
     not_null: tuple[str, ...]
     reject_unknown: bool = True
     text_limits: dict = field(default_factory=lambda: dict(TEXT_LIMITS))
+    target: str | None = None
+
+    @property
+    def target_name(self) -> str:
+        """The delivery target (lower case) this rule applies to."""
+        return self.target or self.table
 
     @property
     def columns(self) -> list[T.StructField]:
@@ -222,7 +228,7 @@ def checked_records(recs: DataFrame, rule: TargetRule) -> DataFrame:
         .when(bad_null, F.lit("null"))
         .when(too_long, F.lit("too_long"))
     )
-    return recs.where(F.col("target") == rule.table).select(
+    return recs.where(F.col("target") == rule.target_name).select(
         *KEY, "target", "header", "header_raw", "record_no", "raw", fault.alias("fault"),
         *[F.coalesce(parsed[f.name][0].cast(f.dataType), F.lit(None).cast(f.dataType)).alias(f.name) for f in cols],
     )
@@ -234,7 +240,7 @@ def verdicts(files: DataFrame, checked: DataFrame, rule: TargetRule) -> DataFram
     Deliveries with no data record still get a row.
     """
     faults, missing = header_faults(rule)
-    heads = headers(files).where(F.col("target") == rule.table).select(
+    heads = headers(files).where(F.col("target") == rule.target_name).select(
         *KEY, "target", "header_raw", faults.alias("header_faults"), missing.alias("missing_required"))
     counts = checked.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_records"),

@@ -112,3 +112,59 @@ def test_audit_rows(spark, small):
     audit = J.load_audit_log(spark, small).collect()
     assert sorted((r.target_table, r.row_count) for r in status) == sorted((r.table_name, r.row_count) for r in audit)
     assert all(r.start_time <= r.end_time for r in audit)
+
+
+REPORT_DATES = {"from_date", "to_date"}
+
+
+def _report_rows(c: bytes):
+    """Rows of one report file as the copy table should hold them, or None when the file must be rejected."""
+    import csv as _csv
+    import decimal as _dec
+    import io as _io
+    import re as _re
+
+    from tests.extract_reference import parse_date
+
+    rows = [r for r in _csv.reader(_io.StringIO(c.decode("utf-8"), newline="")) if r]
+    header = [h.strip().lower() for h in rows[0]]
+    cols = ["from_date", "to_date", "chapter", "ledger_account", "characteristic"] + [
+        f"{a}_{b}" for a in ("balance_in", "turn_deb", "turn_cre", "balance_out") for b in ("rub", "val", "total")]
+    out = []
+    for r in rows[1:]:
+        if len(r) != len(header):
+            return None
+        raw = dict(zip(header, r))
+        row = []
+        for col in cols:
+            v = raw.get(col, "")
+            if v == "":
+                row.append(None)
+            elif col in REPORT_DATES:
+                d = parse_date(v)
+                if d is None or not _re.fullmatch(r"\d{4}-\d{2}-\d{2}", v):
+                    return None
+                row.append(d)
+            elif col in ("chapter", "ledger_account", "characteristic"):
+                row.append(v)
+            else:
+                if not _re.fullmatch(r"-?\d+(\.\d{1,6})?", v):
+                    return None
+                row.append(_dec.Decimal(v))
+        out.append(tuple(row))
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_report_import(spark, data_root, name):
+    from saldo.jobs import exchange
+
+    got = collections.Counter(tuple(r) for r in exchange.report_csv_import(spark, os.path.join(data_root, name)).collect())
+    want = collections.Counter()
+    for f, t, r, c in _files(data_root, name):
+        if t.lower() != "dm.dm_f101_round_f_v2":
+            continue
+        rows = _report_rows(c)
+        for row in rows or []:
+            want[row] += 1
+    assert got == want
