@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saldo.schemas import TABLES, TableSpec
+from saldo.schemas import LOAD_ID, TABLES, TableSpec
 
 
 def _sql_literal(value) -> str:
@@ -70,21 +70,28 @@ class Warehouse:
             return False
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, with_load_id: bool = False) -> DataFrame:
         """The stored rows, or an empty frame of the table's schema when nothing is stored."""
         spec = TABLES[table]
+        fields = spec.schema.fields if with_load_id else spec.data_fields
         if not self.exists(table):
-            return self.spark.createDataFrame([], spec.schema)
+            return self.spark.createDataFrame([], T.StructType(list(fields)))
         df = self.spark.read.schema(_file_schema(spec)).parquet(self.path(table))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
     # ---------------------------------------------------------------- writing
-    def append(self, table: str, df: DataFrame) -> None:
+    def append(self, table: str, df: DataFrame, load_id: str) -> None:
+        """Store ``df`` as the rows of load ``load_id``; writing the same load again replaces them.
+
+        The load's partition is emptied first and then written, so a repeated
+        load, or a rerun after a failure between the two steps, ends with
+        exactly one copy of its rows.
+        """
         spec = TABLES[table]
-        w = _conform(df, spec).write.mode("append")
-        if spec.partition_by:
-            w = w.partitionBy(*spec.partition_by)
-        w.parquet(self.path(table))
+        if self.exists(table):
+            self._clear(table, [(load_id,)])
+        rows = _conform(df.withColumn(LOAD_ID, F.lit(load_id)), spec)
+        rows.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(table))
 
     def replace_slices(self, table: str, df: DataFrame, slices: Sequence[tuple]) -> None:
         """Replace the partitions named in ``slices`` by the rows of ``df``.

@@ -80,6 +80,17 @@ DM_ACCOUNT_TURNOVER_F = T.StructType([
     _f("debet_amount_rub", MONEY),
 ])
 
+TURNOVER_DELTA = T.StructType([
+    _f("on_date", T.DateType(), False),
+    _f("account_rk", T.LongType(), False),
+    _f("currency_rk", T.LongType()),
+    _f("credit_amount", MONEY),
+    _f("credit_amount_rub", MONEY),
+    _f("debet_amount", MONEY),
+    _f("debet_amount_rub", MONEY),
+    _f("batch_id", T.LongType(), False),
+])
+
 DM_ACCOUNT_BALANCE_F = T.StructType([
     _f("on_date", T.DateType(), False),
     _f("account_rk", T.LongType(), False),
@@ -138,6 +149,11 @@ class TableSpec:
     def required(self) -> list[str]:
         return [f.name for f in self.schema.fields if not f.nullable]
 
+    @property
+    def data_fields(self) -> list[T.StructField]:
+        """Columns users see: all but the load partition."""
+        return [f for f in self.schema.fields if f.name != LOAD_ID]
+
 
 DELIVERIES = T.StructType([
     _f("run_id", T.StringType(), False),
@@ -161,20 +177,31 @@ POSTING_QUARANTINE = T.StructType(
     list(FT_POSTING_F.fields) + [_f("leg", T.StringType()), _f("account_rk", T.LongType()), _f("reason", T.StringType())]
 )
 
+# Append-only tables are partitioned by the load that wrote the rows, so a
+# load (or a replayed streaming micro-batch) replaces its own rows instead of
+# adding them twice.
+LOAD_ID = "load_id"
+
+
+def _by_load(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [_f(LOAD_ID, T.StringType(), False)])
+
+
 TABLES = {
-    "ft_posting_f": TableSpec("ds", "ft_posting_f", FT_POSTING_F),
-    "ft_balance_f": TableSpec("ds", "ft_balance_f", FT_BALANCE_F),
-    "md_account_d": TableSpec("ds", "md_account_d", MD_ACCOUNT_D),
-    "md_exchange_rate_d": TableSpec("ds", "md_exchange_rate_d", MD_EXCHANGE_RATE_D),
-    "md_ledger_account_s": TableSpec("ds", "md_ledger_account_s", MD_LEDGER_ACCOUNT_S),
+    "ft_posting_f": TableSpec("ds", "ft_posting_f", _by_load(FT_POSTING_F), (LOAD_ID,)),
+    "ft_balance_f": TableSpec("ds", "ft_balance_f", _by_load(FT_BALANCE_F), (LOAD_ID,)),
+    "md_account_d": TableSpec("ds", "md_account_d", _by_load(MD_ACCOUNT_D), (LOAD_ID,)),
+    "md_exchange_rate_d": TableSpec("ds", "md_exchange_rate_d", _by_load(MD_EXCHANGE_RATE_D), (LOAD_ID,)),
+    "md_ledger_account_s": TableSpec("ds", "md_ledger_account_s", _by_load(MD_LEDGER_ACCOUNT_S), (LOAD_ID,)),
     "dm_account_turnover_f": TableSpec("dm", "dm_account_turnover_f", DM_ACCOUNT_TURNOVER_F, ("on_date",)),
     "dm_account_balance_f": TableSpec("dm", "dm_account_balance_f", DM_ACCOUNT_BALANCE_F, ("on_date",)),
+    "dm_turnover_delta": TableSpec("dm", "dm_turnover_delta", TURNOVER_DELTA, ("batch_id",)),
     "dm_f101_round_f": TableSpec("dm", "dm_f101_round_f", DM_F101_ROUND_F, ("from_date", "to_date")),
-    "dm_f101_round_f_v2": TableSpec("dm", "dm_f101_round_f_v2", DM_F101_ROUND_F),
-    "load_logs": TableSpec("logs", "load_logs", LOAD_LOGS),
-    "deliveries": TableSpec("logs", "deliveries", DELIVERIES),
-    "extract_quarantine": TableSpec("logs", "extract_quarantine", QUARANTINE),
-    "posting_quarantine": TableSpec("logs", "posting_quarantine", POSTING_QUARANTINE),
+    "dm_f101_round_f_v2": TableSpec("dm", "dm_f101_round_f_v2", _by_load(DM_F101_ROUND_F), (LOAD_ID,)),
+    "load_logs": TableSpec("logs", "load_logs", _by_load(LOAD_LOGS), (LOAD_ID,)),
+    "deliveries": TableSpec("logs", "deliveries", _by_load(DELIVERIES), (LOAD_ID,)),
+    "extract_quarantine": TableSpec("logs", "extract_quarantine", _by_load(QUARANTINE), (LOAD_ID,)),
+    "posting_quarantine": TableSpec("logs", "posting_quarantine", _by_load(POSTING_QUARANTINE), (LOAD_ID,)),
 }
 
 # Staging tables loaded from ';' extracts, and the rate table loaded from ',' files.

@@ -153,7 +153,7 @@ class TargetRule:
 
     @property
     def columns(self) -> list[T.StructField]:
-        return [f for f in TABLES[self.table].schema.fields if f.name != "loaded_at"]
+        return [f for f in TABLES[self.table].data_fields if f.name != "loaded_at"]
 
 
 RULES = {
@@ -267,6 +267,6 @@ def verdicts(files: DataFrame, checked: DataFrame, rule: TargetRule) -> DataFram
 def table_rows(checked: DataFrame, rule: TargetRule) -> DataFrame:
     """Typed rows in the table's column order; absent columns are NULL."""
     out = []
-    for f in TABLES[rule.table].schema.fields:
+    for f in TABLES[rule.table].data_fields:
         out.append((F.col(f.name) if f.name in checked.columns else F.lit(None)).cast(f.dataType).alias(f.name))
     return checked.select(*KEY, *out)

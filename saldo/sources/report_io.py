@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def parsed_records(files: DataFrame) -> DataFrame:
     return recs.select(*E.KEY, "record_no", F.transform("values", lambda v: F.coalesce(v, F.lit(""))).alias("fields"))
 
 
-def import_reports(files: DataFrame, wh: Warehouse) -> DataFrame:
+def import_reports(files: DataFrame, wh: Warehouse, load_id: str | None = None) -> DataFrame:
     """Append report deliveries to the copy table by header name; a bad file is rejected whole.
 
     Returns one status row per delivery.
@@ -71,7 +73,7 @@ def import_reports(files: DataFrame, wh: Warehouse) -> DataFrame:
     ver = ver.checkpoint()
     good = checked.join(ver.where("ok").select(*E.KEY), E.KEY, "left_semi")
     rows = good.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DM_F101_ROUND_F.fields])
-    wh.append("dm_f101_round_f_v2", rows)
+    wh.append("dm_f101_round_f_v2", rows, load_id or uuid.uuid4().hex)
     return ver.select(*E.KEY, F.when(F.col("ok"), "loaded").otherwise("rejected").alias("status"),
                       F.when(F.col("ok"), F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("row_count"))
 
