@@ -15,6 +15,8 @@ from saldo.operators import checks as CK
 from saldo.operators import fx
 from saldo.operators import turnover as TO
 from saldo.operators.accounts import version_overlaps
+from saldo.plans.storage import Warehouse
+from saldo.session import fresh_folder
 from saldo.sources.tables import Ledger, read_table
 
 # ---------------------------------------------------------------- reference SQL
@@ -300,9 +302,15 @@ def opening_balance_duplicate_check(spark: SparkSession, folder: str) -> DataFra
 
 
 def orphan_posting_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Posting legs whose account is unknown or not valid on the posting date."""
+    """Set aside posting legs whose account is unknown or not valid on the posting date.
+
+    The legs are written to the quarantine table of a fresh warehouse and
+    read back; the postings table is only read.
+    """
     lg = Ledger.from_folder(spark, folder)
-    return CK.orphan_legs(lg.postings, lg.accounts)
+    wh = Warehouse(spark, fresh_folder(spark, "orphans"))
+    wh.append("posting_quarantine", CK.orphan_legs(lg.postings, lg.accounts), "orphans")
+    return wh.read("posting_quarantine")
 
 
 def posting_duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date
+from saldo.operators.common import broadcast_if_small
 
 
 def duplicate_groups(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,11 +73,13 @@ def posting_legs(postings: DataFrame) -> DataFrame:
 def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Posting legs whose account is unknown ('unknown_account') or not valid that day ('not_valid').
 
-    Validity is tested with an equi-join on (account, day) against the days
-    the distinct versions cover within the postings' own date span.
+    The failing (account, day) keys are found first, from the distinct keys
+    of all legs (aggregated map-side) against the days the distinct versions
+    cover; only then are the legs with those keys fetched, through a
+    size-checked broadcast.  The postings themselves are never shuffled, so
+    a hot account costs nothing extra.
     """
     legs = posting_legs(postings)
-    known = accounts.select("account_rk").distinct().withColumn("_known", F.lit(True))
     bounds = postings.agg(F.min("oper_date").alias("lo"), F.max("oper_date").alias("hi")).first()
     if bounds["lo"] is None:
         return legs.withColumn("reason", F.lit(None).cast("string")).limit(0)
@@ -84,14 +87,14 @@ def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     v = accounts.select("account_rk", "data_actual_date", "data_actual_end_date").dropDuplicates()
     s = F.greatest(F.col("data_actual_date"), lo_c)
     e = F.least(F.coalesce(F.col("data_actual_end_date"), hi_c), hi_c)
-    valid_days = v.where(s <= e).select(
-        "account_rk", F.explode(F.sequence(s, e)).alias("oper_date")
-    ).distinct().withColumn("_valid", F.lit(True))
-    # Only legs with no valid version reach the second join, so it stays small.
-    orphans = legs.join(valid_days.drop("_valid"), ["account_rk", "oper_date"], "left_anti")
-    j = orphans.join(known, "account_rk", "left")
+    valid_days = v.where(s <= e).select("account_rk", F.explode(F.sequence(s, e)).alias("oper_date"))
+    keys = legs.select("account_rk", "oper_date").distinct()
+    bad = keys.join(valid_days, ["account_rk", "oper_date"], "left_anti")
+    known = accounts.select("account_rk").distinct().withColumn("_known", F.lit(True))
     reason = F.when(F.col("_known").isNull(), F.lit("unknown_account")).otherwise(F.lit("not_valid"))
-    return j.select(*postings.columns, "leg", "account_rk", reason.alias("reason"))
+    bad = bad.join(known, "account_rk", "left").select("account_rk", "oper_date", reason.alias("reason"))
+    out = legs.join(broadcast_if_small(bad), ["account_rk", "oper_date"])
+    return out.select(*postings.columns, "leg", "account_rk", "reason")
 
 
 def duplicate_postings(postings: DataFrame) -> DataFrame:
