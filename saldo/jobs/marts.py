@@ -113,6 +113,22 @@ WITH {RATES_EXACT_CTE}, {TWO_SIDED_TURNOVER_CTE}
 SELECT * FROM two_sided_turnover
 """
 
+TURNOVER_VALIDITY_RATES_SQL = """
+WITH rv AS (SELECT DISTINCT currency_rk, data_actual_date, data_actual_end_date, reduced_cource FROM md_exchange_rate_d),
+legs AS (
+  SELECT oper_date, credit_account_rk AS account_rk, currency_rk, credit_amount AS cr, CAST(NULL AS DECIMAL(18,2)) AS db
+  FROM ft_posting_f WHERE oper_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+  UNION ALL
+  SELECT oper_date, debet_account_rk, currency_rk, CAST(NULL AS DECIMAL(18,2)), debet_amount
+  FROM ft_posting_f WHERE oper_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31')
+SELECT l.oper_date AS on_date, l.account_rk, l.currency_rk,
+       SUM(l.cr) AS credit_amount, SUM(l.cr * COALESCE(rv.reduced_cource, 1)) AS credit_amount_rub,
+       SUM(l.db) AS debet_amount, SUM(l.db * COALESCE(rv.reduced_cource, 1)) AS debet_amount_rub
+FROM legs l LEFT JOIN rv ON rv.currency_rk = l.currency_rk AND rv.data_actual_date <= l.oper_date
+ AND (rv.data_actual_end_date IS NULL OR rv.data_actual_end_date >= l.oper_date)
+GROUP BY l.oper_date, l.account_rk, l.currency_rk
+"""
+
 POSTING_RUB_CONVERT_SQL = f"""
 WITH {RATES_EXACT_CTE}
 SELECT p.oper_date, p.credit_account_rk, p.debet_account_rk, p.currency_rk, p.credit_amount, p.debet_amount,
@@ -240,6 +256,17 @@ def account_turnover_two_sided(spark: SparkSession, folder: str) -> DataFrame:
     return TO.two_sided_turnover(lg.postings, lg.rates, RANGE_LO, RANGE_HI)
 
 
+def turnover_validity_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-sided turnover converted at the rate whose validity interval covers each day.
+
+    Unlike the exact-date rule, a weekend or holiday takes the rate still in
+    force instead of falling back to 1.
+    """
+    lg = Ledger.from_folder(spark, folder)
+    return TO.account_turnover(lg.postings, lg.rates, RANGE_LO, RANGE_HI, debit_to="debit_account",
+                               rate_match="validity")
+
+
 def posting_rub_convert(spark: SparkSession, folder: str) -> DataFrame:
     """Every posting in roubles at the rate starting exactly on its date (else 1)."""
     lg = Ledger.from_folder(spark, folder)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from saldo.functions.dates import as_date
 from saldo.functions.money import money
+from saldo.operators.accounts import version_on_day
 from saldo.operators.fx import exact_rate_lookup, validity_rate_lookup, with_rate
 
 TURNOVER_COLS = ["on_date", "account_rk", "currency_rk", "credit_amount", "credit_amount_rub",
@@ -58,7 +59,8 @@ def _posting_legs(postings: DataFrame, debit_to: str) -> DataFrame:
 
 
 def account_turnover(postings: DataFrame, rates: DataFrame, lo: str | dt.date, hi: str | dt.date,
-                     debit_to: str = "debit_account", rate_match: str = "exact") -> DataFrame:
+                     debit_to: str = "debit_account", rate_match: str = "exact",
+                     accounts: DataFrame | None = None) -> DataFrame:
     """Daily credit and debit sums per account and currency, in currency and roubles.
 
     ``debit_to='debit_account'`` (default) books each posting's debit leg to its
@@ -66,10 +68,21 @@ def account_turnover(postings: DataFrame, rates: DataFrame, lo: str | dt.date, h
     as the legacy mart does.  Postings outside lo..hi are ignored; NULL
     amounts are skipped and an all-NULL side is NULL.  Columns: on_date,
     account_rk, currency_rk and the four DECIMAL(38,6) sums.
+
+    Postings without a ``currency_rk`` column (extracts carry none) take
+    each leg's currency from the version of the leg's account valid on the
+    posting date; ``accounts`` must then be given.
     """
     lo_c, hi_c = as_date(lo), as_date(hi)
     in_range = postings.where(F.col("oper_date").between(lo_c, hi_c))
-    legs = _posting_legs(in_range, debit_to)
+    if "currency_rk" not in in_range.columns:
+        if accounts is None:
+            raise ValueError("postings have no currency_rk; pass accounts to take it from the account versions")
+        legs = _posting_legs(in_range.withColumn("currency_rk", F.lit(None).cast("bigint")), debit_to)
+        legs = version_on_day(legs.drop("currency_rk"), accounts, "account_rk", "on_date", lo, hi, ["currency_rk"]) \
+            .withColumnRenamed("_v_currency_rk", "currency_rk")
+    else:
+        legs = _posting_legs(in_range, debit_to)
     sums = legs.groupBy("on_date", "account_rk", "currency_rk").agg(
         F.sum("cr").alias("cr"), F.sum("db").alias("db")
     )

@@ -85,3 +85,16 @@ def test_report_periods():
     assert period_of("2018-02-28") == (dt.date(2018, 1, 1), dt.date(2018, 1, 31), dt.date(2017, 12, 31))
     assert period_of("2024-03-31") == (dt.date(2024, 2, 1), dt.date(2024, 2, 29), dt.date(2024, 1, 31))
     assert period_of("2018-01-15") == (dt.date(2017, 12, 1), dt.date(2017, 12, 31), dt.date(2017, 11, 30))
+
+
+def test_currency_from_account_versions(spark):
+    postings, _, accounts, rates, _ = G.frames(spark)
+    bare = postings.drop("currency_rk")
+    t = TO.account_turnover(bare, rates, G.LO, G.HI, debit_to="debit_account", accounts=accounts)
+    got = {(r.on_date, r.account_rk): (r.currency_rk, float(r.debet_amount_rub) if r.debet_amount_rub is not None else None)
+           for r in t.collect()}
+    # Account 1 holds currency 1; its debit legs on 01-01 and 01-02 (4 and 3) stay at rate 1.
+    assert got[(dt.date(2018, 1, 1), 1)] == (1, 4.0)
+    assert got[(dt.date(2018, 1, 2), 1)] == (1, 3.0)
+    # Account 4 has no valid version on 01-02 and a NULL currency from 01-03.
+    assert got[(dt.date(2018, 1, 3), 4)][0] is None
