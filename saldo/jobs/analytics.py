@@ -19,7 +19,7 @@ from saldo.plans.storage import Warehouse
 from saldo.session import fresh_folder
 from saldo.sources.tables import Ledger, read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as SQL
 _MONTHS_CTE = """
 months AS (SELECT * FROM (VALUES (DATE '2025-01-01', DATE '2024-12-31', DATE '2025-01-31'),
                                  (DATE '2025-02-01', DATE '2025-01-31', DATE '2025-02-28'),

@@ -20,7 +20,7 @@ from saldo.sources import loader as L
 from saldo.sources import report_io as IO
 from saldo.sources.tables import Ledger, read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as SQL
 _THREE_PERIODS = "\nUNION ALL\n".join(joined_rows_select(d) for d in ("2025-02-01", "2025-03-01", "2025-04-01"))
 
 REPORT_CSV_ROUNDTRIP_SQL = f"""

@@ -45,7 +45,7 @@ def extract_conform_validate(spark: SparkSession, folder: str) -> DataFrame:
     recs = E.records(files.where(F.lower("target_table").isin(*E.RULES)))
     out = None
     for rule in E.RULES.values():
-        v = E.verdicts(files, E.checked_records(recs, rule), rule).select(
+        v = E.file_checks(files, E.checked_records(recs, rule), rule).select(
             *E.KEY, "header_faults", "field_count", "parse", "nulls", "too_long", "accepted")
         out = v if out is None else out.unionByName(v)
     return out
@@ -89,7 +89,7 @@ def extract_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     files = _files(spark, folder)
     rule = E.RULES["ft_posting_f"]
     checked = E.checked_records(E.records(files.where(F.lower("target_table") == "ft_posting_f")), rule)
-    ok = E.verdicts(files, checked, rule).where("loadable").select(*E.KEY)
+    ok = E.file_checks(files, checked, rule).where("loadable").select(*E.KEY)
     good = checked.join(ok, E.KEY, "left_semi")
     return good.groupBy(*E.KEY).agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -16,8 +16,8 @@ from saldo.sources.tables import Ledger, read_table
 
 TURNOVER_OUT = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
 
-# ---------------------------------------------------------------- reference SQL
-# Common table expressions shared by the reference queries below.
+# ------------------------------------------------- the same results as SQL
+# Common table expressions shared by the SQL statements below.
 RATES_EXACT_CTE = """
 rx AS (SELECT DISTINCT currency_rk, data_actual_date, reduced_cource FROM md_exchange_rate_d)
 """

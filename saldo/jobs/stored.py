@@ -23,7 +23,7 @@ from saldo.sources.tables import Ledger
 from saldo.jobs import marts as M
 from saldo.jobs.report import LEGACY_MARTS_CTE, joined_rows_select
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- the same results as SQL
 DAILY_MART_BACKFILL_SQL = f"""
 WITH {LEGACY_MARTS_CTE}
 SELECT on_date, account_rk, balance_out, balance_out_rub FROM legacy_balance

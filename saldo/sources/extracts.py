@@ -234,7 +234,7 @@ def checked_records(recs: DataFrame, rule: TargetRule) -> DataFrame:
     )
 
 
-def verdicts(files: DataFrame, checked: DataFrame, rule: TargetRule) -> DataFrame:
+def file_checks(files: DataFrame, checked: DataFrame, rule: TargetRule) -> DataFrame:
     """Per delivery of one target: fault counts by class and whether it is accepted.
 
     Deliveries with no data record still get a row.

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from saldo.jobs import extracts as J
-from tests.extract_reference import check_file, encoding_of
+from tests.extract_bruteforce import check_file, encoding_of
 
 FOLDERS = ["sf0.001", "odd", "sf0.1"]
 
@@ -124,7 +124,7 @@ def _report_rows(c: bytes):
     import io as _io
     import re as _re
 
-    from tests.extract_reference import parse_date
+    from tests.extract_bruteforce import parse_date
 
     rows = [r for r in _csv.reader(_io.StringIO(c.decode("utf-8"), newline="")) if r]
     header = [h.strip().lower() for h in rows[0]]
