@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saldo.sources import extracts as E
 
 BIGINT_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

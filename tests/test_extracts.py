@@ -168,3 +168,45 @@ def test_report_import(spark, data_root, name):
         for row in rows or []:
             want[row] += 1
     assert got == want
+
+
+def _infer(values):
+    import datetime as _dt
+    import re as _re
+
+    vals = [v for v in values if v != ""]
+    if not vals:
+        return "string"
+    if all(_re.fullmatch(r"-?\d+", v) and -2**63 <= int(v) < 2**63 for v in vals):
+        return "bigint"
+    if all(_re.fullmatch(r"-?\d+(\.\d+)?", v) for v in vals):
+        return "double"
+
+    def is_date(v):
+        if not _re.fullmatch(r"\d{4}-\d{2}-\d{2}", v):
+            return False
+        try:
+            _dt.date.fromisoformat(v)
+            return True
+        except ValueError:
+            return False
+
+    if all(is_date(v) for v in vals):
+        return "date"
+    return "string"
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_schema_infer(spark, data_root, name):
+    from tests.extract_bruteforce import rows_of
+
+    got = {(r.file_name, r.received_at, r.column_name): r.column_type
+           for r in J.extract_schema_infer(spark, os.path.join(data_root, name)).collect()}
+    want = {}
+    for f, t, r, c in _files(data_root, name):
+        rows = rows_of(c, t.lower())
+        header = rows[0]
+        good = [x for x in rows[1:] if len(x) == len(header)]
+        for i, h in enumerate(header):
+            want[(f, r, h)] = _infer([x[i] for x in good])
+    assert got == want
