@@ -134,21 +134,25 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
         "account_rk", "kind", "dn", "key", "side", "vid",
         F.sum(F.when(F.col("kind") == MOVE, F.col("a"))).over(frame(-1, -1)).alias("net"),
         F.sum(F.when(F.col("kind") == MOVE, F.col("b"))).over(frame(-1, -1)).alias("net_rub"),
-        F.size(F.collect_set(F.when(F.col("kind") == DAY, F.col("vid"))).over(frame(0, 0))).alias("n_versions"),
+        F.min(F.when(F.col("kind") == DAY, F.col("vid"))).over(frame(0, 0)).alias("v_lo"),
+        F.max(F.when(F.col("kind") == DAY, F.col("vid"))).over(frame(0, 0)).alias("v_hi"),
         F.max(F.when(F.col("kind") == DAY, F.when(known, 2).otherwise(1))).over(frame(-4, -4)).alias("prev_state"),
         F.max(F.when(F.col("kind") == SEED, F.col("a"))).over(frame(-6, -6)).alias("seed_a"),
         F.max(F.when(F.col("kind") == SEED, F.col("b"))).over(frame(-6, -6)).alias("seed_b"),
-        F.size(F.collect_set(F.when(F.col("kind") == SEED, F.struct("a", "b"))).over(frame(-6, -6))).alias("n_seed"),
+        F.min(F.when(F.col("kind") == SEED, F.struct("a", "b"))).over(frame(-6, -6)).alias("s_lo"),
+        F.max(F.when(F.col("kind") == SEED, F.struct("a", "b"))).over(frame(-6, -6)).alias("s_hi"),
         F.lag("key").over(by_key).alias("prev_key"),
     )
     cal = marked.where((F.col("kind") == DAY) & (F.col("prev_key").isNull() | (F.col("prev_key") != F.col("key"))))
+    # Identical repeated versions (or seed rows) have equal least and greatest
+    # values over the day; different ones do not.
     cal = fail_where(
-        cal, F.col("n_versions") > 1,
+        cal, F.col("v_lo") != F.col("v_hi"),
         F.concat(F.lit("overlapping account versions for "), key_text("account_rk"), F.lit(" on day "),
                  from_day_number(F.col("dn")).cast("string")),
     )
     cal = fail_where(
-        cal, F.col("n_seed") > 1,
+        cal, F.col("s_lo") != F.col("s_hi"),
         F.concat(F.lit("conflicting opening balances for "), key_text("account_rk")),
     )
 

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_count(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
+    """Rows of ``df``, counted no further than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, upper_bound: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
 
-    The proof is a bounded count (``limit(max_rows + 1)``), so it never scans
-    more than the limit.  A larger side is returned unmarked.
+    ``upper_bound`` is a row count already known to bound ``df`` (for
+    example the rows of the source table a lookup is derived from); without
+    it the proof is a bounded count of ``df`` itself, which never scans more
+    than the limit.  A larger side is returned unmarked and joined by shuffle.
     """
-    n = df.limit(max_rows + 1).count()
+    n = upper_bound if upper_bound is not None else bounded_count(df, max_rows)
     return F.broadcast(df) if n <= max_rows else df
 
 

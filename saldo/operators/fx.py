@@ -68,7 +68,9 @@ def with_rate(df: DataFrame, lookup: DataFrame, date_col: str, currency_col: str
               out: str = "rate") -> DataFrame:
     """Attach ``rate(date, currency)`` from a lookup; 1 when absent, NULL or NULL currency.
 
-    The lookup is keyed by currency and day, so it is broadcast after a size check.
+    The lookup is keyed by currency and day, so it is broadcast after a
+    bounded count of its rows.  That count also evaluates the lookup's
+    conflict check over every rate, not only the days the join happens to use.
     """
     lk = broadcast_if_small(lookup).select(
         F.col("currency_rk").alias("_fx_cur"), F.col("rate_date").alias("_fx_date"), F.col("rate").alias("_fx_rate")
