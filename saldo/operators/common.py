@@ -47,3 +47,8 @@ def key_text(*cols: str) -> Column:
         parts.append(F.lit(f"{c}="))
         parts.append(F.coalesce(F.col(c).cast("string"), F.lit("NULL")))
     return F.concat(*parts)
+
+
+def stamp(df: DataFrame, **constants) -> DataFrame:
+    """Add constant columns, such as the run date or report period, to every row."""
+    return df.select("*", *[F.lit(v).alias(k) for k, v in constants.items()])

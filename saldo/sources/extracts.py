@@ -270,3 +270,15 @@ def table_rows(checked: DataFrame, rule: TargetRule) -> DataFrame:
     for f in TABLES[rule.table].data_fields:
         out.append((F.col(f.name) if f.name in checked.columns else F.lit(None)).cast(f.dataType).alias(f.name))
     return checked.select(*KEY, *out)
+
+
+def deliveries_from_files(spark, path: str, target_table: str):
+    """Files under ``path`` (a folder or glob) as deliveries for ``target_table``.
+
+    Each file becomes one row (file_name, target_table, received_at,
+    content) with its modification time as arrival time, ready for the
+    loaders.
+    """
+    return spark.read.format("binaryFile").load(path).select(
+        F.col("path").alias("file_name"), F.lit(target_table).alias("target_table"),
+        F.col("modificationTime").alias("received_at"), "content")

@@ -34,3 +34,15 @@ class Ledger:
             rates=read_table(spark, folder, "md_exchange_rate_d"),
             ledger=read_table(spark, folder, "md_ledger_account_s"),
         )
+
+
+def register_views(spark: SparkSession, folder: str, names=LEDGER_TABLES) -> list[str]:
+    """Register every ``<name>.parquet`` of ``folder`` as a temporary view under its own name."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return list(names)
+
+
+def query(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over registered tables or views, with named parameters (``:name``) bound from ``args``."""
+    return spark.sql(text, args=args or {})
