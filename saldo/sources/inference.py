@@ -54,7 +54,9 @@ def guess_charset(files: DataFrame) -> DataFrame:
 
     The score counts common Cyrillic letters and ASCII text characters and
     penalises replacement and control characters; candidates are the Unicode
-    forms (when the bytes allow them) and several Cyrillic code pages.
+    forms (when the bytes allow them) and several Cyrillic code pages.  A
+    file with no byte above 0x7F is plain 'ascii', valid UTF-8 starting with
+    its byte-order mark is 'UTF-8-SIG' and other valid UTF-8 is 'UTF-8'.
     Columns: file_name, received_at, encoding, confidence (share of
     plausible characters under the chosen encoding).
     """
@@ -76,10 +78,25 @@ def guess_charset(files: DataFrame) -> DataFrame:
         bad = F.length(F.regexp_replace(t, "[^�\\x00-\\x08\\x0E-\\x1F]", ""))
         return ((common * 2 + ascii_text - bad * 10) / n).cast("double")
 
+    # Equal scores go to the earlier candidate: Unicode forms first, then the
+    # code pages in the order listed.  Bytes below 0x80 only are plain ASCII.
+    names = list(texts)
     scored = F.array(*[
-        F.struct(F.coalesce(score(t), F.lit(-1e9)).alias("score"), F.lit(name).alias("encoding"))
-        for name, t in texts.items()
+        F.struct(F.coalesce(score(t), F.lit(-1e9)).alias("score"), F.lit(len(names) - i).alias("priority"),
+                 F.lit(name).alias("encoding"))
+        for i, (name, t) in enumerate(texts.items())
     ])
-    best = F.array_max(scored)
+    ascii_only = latin.rlike("^[\\x00-\\x7F]*$")
+    utf8_marked = (F.substring(content, 1, 3) == F.lit(E.UTF8_MARK)) & F.is_valid_utf8(content.cast("string"))
+
+    def certain(name: str):
+        return F.struct(F.lit(2.0).alias("score"), F.lit(len(names) + 1).alias("priority"), F.lit(name).alias("encoding"))
+
+    # Multi-byte UTF-8 sequences almost never arise by chance in single-byte
+    # text, so valid UTF-8 is taken as UTF-8; the scores decide the rest.
+    best = (F.when(ascii_only, certain("ascii")).when(utf8_marked, certain("UTF-8-SIG"))
+            .when(F.is_valid_utf8(content.cast("string")) & ~head2.isin(*[F.lit(m) for m in E.UTF16_MARKS]),
+                  certain("UTF-8"))
+            .otherwise(F.array_max(scored)))
     return files.select(*E.KEY, best.getField("encoding").alias("encoding"),
-                        F.round(best.getField("score") / 2, 4).alias("confidence"))
+                        F.round(F.least(best.getField("score") / 2, F.lit(1.0)), 4).alias("confidence"))

@@ -210,3 +210,12 @@ def test_schema_infer(spark, data_root, name):
         for i, h in enumerate(header):
             want[(f, r, h)] = _infer([x[i] for x in good])
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_charset_guess_agrees_with_the_bytes(spark, data_root, name):
+    got = {(r.file_name, r.received_at): r.encoding for r in J.extract_charset_guess(spark, os.path.join(data_root, name)).collect()}
+    compatible = {"UTF-16": {"UTF-16LE", "UTF-16BE"}, "UTF-8": {"UTF-8", "UTF-8-SIG", "ascii"},
+                  "windows-1251": {"windows-1251"}}
+    for f, t, r, c in _files(data_root, name):
+        assert got[(f, r)] in compatible[encoding_of(c)], f
