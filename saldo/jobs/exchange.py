@@ -5,9 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from saldo.functions.text import empty_to_null
 from saldo.jobs.defaults import OPENING, QUARTER_REPORT_DATES, REPORT_DATE
 from saldo.jobs.report import LEGACY_MARTS_CTE, joined_rows_select
 from saldo.plans import backfill as BF
@@ -112,8 +110,3 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     report = RP.read_report(store, periods)
     IO.export_csv(report, f"{root}/export/dm_f101_round_f")
     return report
-
-
-def roundtrip_expected(report: DataFrame) -> DataFrame:
-    """What the copy table holds after a round trip: empty text becomes NULL."""
-    return empty_to_null(report)
