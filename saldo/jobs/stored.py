@@ -130,8 +130,9 @@ def table_declare(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for table, name in zip(TABLES, names):
         spec = TABLES[table]
+        marked = set(wh.not_null_columns(table))
         for col in spark.catalog.listColumns(name):
-            rows.append((spec.database, spec.name, col.name, col.dataType, not col.nullable, col.isPartition))
+            rows.append((spec.database, spec.name, col.name, col.dataType, col.name in marked, col.isPartition))
     return spark.createDataFrame(
         rows, "database string, table_name string, column_name string, data_type string, not_null boolean, "
               "partition_column boolean")

@@ -60,6 +60,12 @@ class Warehouse:
             made.append(self.catalog_name(table))
         return made
 
+    def not_null_columns(self, table: str) -> list[str]:
+        """The NOT NULL marks recorded on a declared table."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(table)} ('not_null_columns')").collect()
+        value = rows[0]["value"] if rows else ""
+        return [c for c in value.split(",") if c]
+
     # ---------------------------------------------------------------- reading
     def exists(self, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -145,7 +151,11 @@ def ddl(spec: TableSpec, name: str, location: str) -> str:
         f"{f.name} {_type_sql(f.dataType)}{'' if f.nullable else ' NOT NULL'}" for f in data + parts
     )
     partition = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-    return f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{partition} LOCATION '{location}'"
+    # Parquet tables accept NOT NULL but the catalog reports such columns as
+    # nullable, so the marks are also kept as a table property.
+    props = f" TBLPROPERTIES ('not_null_columns' = '{','.join(spec.required)}')"
+    return (f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{partition} LOCATION '{location}'"
+            f"{props}")
 
 
 def _type_sql(t: T.DataType) -> str:

@@ -81,3 +81,17 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     want = sorted((t in ("", None), t or "") for t in texts)
     assert back == want
     assert all(r.balance_in_rub == Decimal("1.5") for r in wh.read("dm_f101_round_f_v2").collect())
+
+
+def test_declare_is_idempotent_and_keeps_marks(spark):
+    wh = _warehouse(spark)
+    first = wh.declare()
+    second = wh.declare()
+    assert first == second and len(first) >= 10
+    name = wh.catalog_name("dm_account_balance_f")
+    cols = {c.name: c for c in spark.catalog.listColumns(name)}
+    assert cols["on_date"].isPartition and cols["balance_out"].dataType == "decimal(38,6)"
+    assert set(wh.not_null_columns("dm_account_balance_f")) == {"on_date", "account_rk"}
+    posting = {c.name: c for c in spark.catalog.listColumns(wh.catalog_name("ft_posting_f"))}
+    assert posting["load_id"].isPartition
+    assert set(wh.not_null_columns("ft_posting_f")) == {"oper_date", "credit_account_rk", "debet_account_rk", "load_id"}
