@@ -28,7 +28,7 @@ from saldo.functions.dates import as_date, day_number, from_day_number, to_py_da
 from saldo.functions.money import ASSET, LIABILITY, money, side_sign
 from saldo.operators.accounts import START, END, checked_versions, valid_on
 from saldo.operators.common import fail_where, key_text
-from saldo.operators.fx import exact_rate_lookup, with_rate
+from saldo.operators.fx import exact_rate_lookup, validity_rate_lookup, with_rate
 from saldo.schemas import MONEY
 
 EPOCH = dt.date(1970, 1, 1)
@@ -42,13 +42,14 @@ def _dn(d: dt.date) -> int:
     return (d - EPOCH).days
 
 
-def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date) -> DataFrame:
+def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date, rate_match: str = "exact") -> DataFrame:
     """Opening balance rows for day ``opening`` with the rouble value at that day's rate.
 
     Every snapshot row dated ``opening`` gives one row; the account dimension
     is not consulted.  Identical repeated rows count once; two different rows
     for one account fail the job.  Columns: on_date, account_rk, balance_out,
-    balance_out_rub (DECIMAL(38,6)).
+    balance_out_rub (DECIMAL(38,6)).  ``rate_match='validity'`` values the
+    snapshot at the rate in force that day instead of one starting on it.
     """
     o = as_date(opening)
     snap = (
@@ -62,7 +63,8 @@ def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date)
         snap, F.col("_n") > 1,
         F.concat(F.lit("conflicting opening balances for "), key_text("account_rk")),
     )
-    rated = with_rate(snap, exact_rate_lookup(rates), "on_date", "currency_rk")
+    lookup = validity_rate_lookup(rates, opening, opening) if rate_match == "validity" else exact_rate_lookup(rates)
+    rated = with_rate(snap, lookup, "on_date", "currency_rk")
     return rated.select(
         "on_date", "account_rk",
         money(F.col("balance_out")).alias("balance_out"),
