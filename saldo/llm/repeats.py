@@ -63,9 +63,13 @@ class Suffixes:
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Hashes that occur in two or more documents, with the first and last of these."""
+    """Hashes that occur in two or more documents, with the first and last of these.
+
+    The result is stored, so that a join with it reads both sides from shuffles
+    of their own and can split a hash that very many documents share.
+    """
     both = rows.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    return both.where("first_doc <> last_doc")
+    return stored(both.where("first_doc <> last_doc"), "shared")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", passage_words: int = PASSAGE_WORDS) -> DataFrame:
