@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from saldo.jobs import marts as M
 from saldo.jobs.defaults import MONTHS, OPENING, RANGE_HI, RANGE_LO
-from saldo.jobs.report import LEGACY_MARTS_CTE, REPAIRED_MARTS_CTE, legacy_marts, repaired_marts
+from saldo.jobs.marts import LEGACY_MARTS_CTE, REPAIRED_MARTS_CTE
+from saldo.jobs.report import legacy_marts, repaired_marts
 from saldo.functions.money import money
 from saldo.operators import analytics as AN
 from saldo.operators import balances as B

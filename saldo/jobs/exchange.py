@@ -7,45 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs.defaults import OPENING, QUARTER_REPORT_DATES, REPORT_DATE
-from saldo.jobs.report import LEGACY_MARTS_CTE, joined_rows_select
 from saldo.plans import backfill as BF
 from saldo.plans import reporting as RP
 from saldo.plans.storage import Warehouse
-from saldo.schemas import RATE_TABLE
 from saldo.session import fresh_folder
 from saldo.sources import extracts as E
 from saldo.sources import loader as L
 from saldo.sources import report_io as IO
 from saldo.sources.tables import Ledger, read_table
 
-# ------------------------------------------------- the same results as SQL
-_THREE_PERIODS = "\nUNION ALL\n".join(joined_rows_select(d) for d in ("2025-02-01", "2025-03-01", "2025-04-01"))
-
-REPORT_CSV_ROUNDTRIP_SQL = f"""
-WITH {LEGACY_MARTS_CTE}
-SELECT from_date, to_date, NULLIF(chapter, '') AS chapter, NULLIF(ledger_account, '') AS ledger_account,
-       NULLIF(characteristic, '') AS characteristic, balance_in_rub, balance_in_val, balance_in_total,
-       turn_deb_rub, turn_deb_val, turn_deb_total, turn_cre_rub, turn_cre_val, turn_cre_total,
-       balance_out_rub, balance_out_val, balance_out_total
-FROM ({_THREE_PERIODS}) r
-"""
-
-FORM101_CSV_TEXT_SQL = f"""
-WITH {LEGACY_MARTS_CTE}
-SELECT [CAST(from_date AS VARCHAR), CAST(to_date AS VARCHAR), COALESCE(chapter, ''), COALESCE(ledger_account, ''),
-        COALESCE(characteristic, ''),
-        COALESCE(CAST(CAST(balance_in_rub AS DECIMAL(38,6)) AS VARCHAR), ''), COALESCE(CAST(CAST(balance_in_val AS DECIMAL(38,6)) AS VARCHAR), ''),
-        COALESCE(CAST(CAST(balance_in_total AS DECIMAL(38,6)) AS VARCHAR), ''), COALESCE(CAST(CAST(turn_deb_rub AS DECIMAL(38,6)) AS VARCHAR), ''),
-        COALESCE(CAST(CAST(turn_deb_val AS DECIMAL(38,6)) AS VARCHAR), ''), COALESCE(CAST(CAST(turn_deb_total AS DECIMAL(38,6)) AS VARCHAR), ''),
-        COALESCE(CAST(CAST(turn_cre_rub AS DECIMAL(38,6)) AS VARCHAR), ''), COALESCE(CAST(CAST(turn_cre_val AS DECIMAL(38,6)) AS VARCHAR), ''),
-        COALESCE(CAST(CAST(turn_cre_total AS DECIMAL(38,6)) AS VARCHAR), ''), COALESCE(CAST(CAST(balance_out_rub AS DECIMAL(38,6)) AS VARCHAR), ''),
-        COALESCE(CAST(CAST(balance_out_val AS DECIMAL(38,6)) AS VARCHAR), ''), COALESCE(CAST(CAST(balance_out_total AS DECIMAL(38,6)) AS VARCHAR), '')]
-       AS fields
-FROM ({_THREE_PERIODS}) r
-"""
-REPORT_CSV_EXPORT_SQL = FORM101_CSV_TEXT_SQL
-
-
 # ------------------------------------------------------------------------- jobs
 def _stored_quarter_report(spark: SparkSession, folder: str, name: str) -> tuple[BF.MartStore, Ledger]:
     lg = Ledger.from_folder(spark, folder)
@@ -80,10 +50,9 @@ def report_csv_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_ledger(spark: SparkSession, folder: str, wh: Warehouse) -> Ledger:
-    """The given tables plus every accepted extract appended by the staging and rate loads."""
-    files = read_table(spark, folder, "extract_files")
-    L.load(files, wh, E.STAGING_RULES)
-    L.load(files, wh, {RATE_TABLE: E.RULES[RATE_TABLE]})
+    """The given tables plus every accepted delivery for the close, appended by the staging and rate loads."""
+    wh.declare()
+    L.load(read_table(spark, folder, "close_files"), wh, E.LOAD_RULES)
     given = Ledger.from_folder(spark, folder)
 
     def plus(df: DataFrame, table: str) -> DataFrame:
@@ -93,13 +62,13 @@ def staged_ledger(spark: SparkSession, folder: str, wh: Warehouse) -> Ledger:
         postings=plus(given.postings, "ft_posting_f"),
         balances=plus(given.balances, "ft_balance_f"),
         accounts=plus(given.accounts, "md_account_d"),
-        rates=plus(given.rates, RATE_TABLE),
+        rates=plus(given.rates, "md_exchange_rate_d"),
         ledger=plus(given.ledger, "md_ledger_account_s"),
     )
 
 
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the extracts, rebuild the marts, store and export Form 101 for the closed month."""
+    """Load the deliveries for the close, rebuild the marts, store and export Form 101 for the closed month."""
     report_date = REPORT_DATE
     root = fresh_folder(spark, "close")
     wh = Warehouse(spark, root)

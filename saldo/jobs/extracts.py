@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.plans.storage import Warehouse
-from saldo.schemas import RATE_TABLE
 from saldo.session import fresh_folder
 from saldo.sources import extracts as E
 from saldo.sources import inference as INF
@@ -58,7 +57,7 @@ def staging_extract_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def exchange_rate_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load rate deliveries, rejecting files that lack a required column."""
-    return L.load(_files(spark, folder), _warehouse(spark, "rates"), {RATE_TABLE: E.RULES[RATE_TABLE]})
+    return L.load(_files(spark, folder), _warehouse(spark, "rates"), E.RATE_RULES)
 
 
 def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,16 +77,16 @@ def extract_bad_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def extract_redelivery_skip(spark: SparkSession, folder: str) -> DataFrame:
     """Load each delivery once: identical redeliveries and already handled files are skipped."""
     wh = _warehouse(spark, "redelivery")
-    first = L.load(_files(spark, folder), wh, E.RULES, skip_redelivered=True)
+    first = L.load(_files(spark, folder), wh, E.LOAD_RULES, skip_redelivered=True)
     first = first.checkpoint()
-    L.load(_files(spark, folder), wh, E.RULES, skip_redelivered=True)
+    L.load(_files(spark, folder), wh, E.LOAD_RULES, skip_redelivered=True)
     return first.select(*E.KEY, "status", "row_count")
 
 
 def extract_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Record count, amount totals and date span of every accepted posting delivery."""
     files = _files(spark, folder)
-    rule = E.RULES["ft_posting_f"]
+    rule = E.STAGING_RULES["ft_posting_f"]
     checked = E.checked_records(E.records(files.where(F.lower("target_table") == "ft_posting_f")), rule)
     ok = E.file_checks(files, checked, rule).where("loadable").select(*E.KEY)
     good = checked.join(ok, E.KEY, "left_semi")

@@ -102,6 +102,15 @@ def balance_cte(turnover: str, name: str) -> str:
 """
 
 
+# Both marts of the quarter, with the legacy rules and with two-sided turnover.
+LEGACY_MARTS_CTE = (
+    f"{RATES_EXACT_CTE}, {SEED_CTE}, {LEGACY_TURNOVER_CTE}, {balance_cte('legacy_turnover', 'legacy_balance')}"
+)
+REPAIRED_MARTS_CTE = (
+    f"{RATES_EXACT_CTE}, {SEED_CTE}, {TWO_SIDED_TURNOVER_CTE}, {balance_cte('two_sided_turnover', 'repaired_balance')}"
+)
+
+
 ACCOUNT_TURNOVER_DAILY_SQL = f"""
 WITH {RATES_EXACT_CTE}, {LEGACY_TURNOVER_CTE}
 SELECT on_date, account_rk, credit_amount, credit_amount_rub, debet_amount, debet_amount_rub

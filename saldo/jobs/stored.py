@@ -21,7 +21,7 @@ from saldo.session import fresh_folder
 from saldo.sources.tables import Ledger
 
 from saldo.jobs import marts as M
-from saldo.jobs.report import LEGACY_MARTS_CTE, joined_rows_select
+from saldo.jobs.marts import LEGACY_MARTS_CTE
 
 # ------------------------------------------------- the same results as SQL
 DAILY_MART_BACKFILL_SQL = f"""
@@ -40,11 +40,6 @@ SELECT on_date, account_rk, credit_amount, credit_amount_rub, debet_amount, debe
 FROM legacy_turnover WHERE on_date <> DATE '2025-02-14'
 """
 
-FORM101_REPORT_SQL = f"WITH {LEGACY_MARTS_CTE}\n{joined_rows_select('2025-04-01')}"
-
-REPORT_PERIOD_REPLACE_SQL = f"WITH {LEGACY_MARTS_CTE}\n" + "\nUNION ALL\n".join(
-    joined_rows_select(d) for d in ("2025-02-01", "2025-03-01", "2025-04-01"))
-
 LATE_POSTING_RESTATEMENT_SQL = DAILY_MART_BACKFILL_SQL
 
 # The day removed and recomputed by the date-replacement job, and the day

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import as_date
 from saldo.functions.money import currency_class
 from saldo.functions.text import trimmed_prefix
-from saldo.operators.common import broadcast_if_small, fail_where, key_text
+from saldo.operators.common import fail_where, key_text
 
 START, END = "data_actual_date", "data_actual_end_date"
 # Stand-in for an open end when comparing validity intervals.
@@ -84,16 +84,16 @@ def version_on_day(df: DataFrame, accounts: DataFrame, account_col: str, date_co
                    lo: str | dt.date, hi: str | dt.date, attrs: list[str]) -> DataFrame:
     """Attach attributes of the account version valid on each row's day.
 
-    The versions are expanded to one row per account and day of lo..hi, so
-    the attachment is an equi-join on (account, day) that the planner can
-    shuffle or broadcast; rows with no valid version get NULLs.
+    Versions are joined by account and validity interval, and two versions
+    valid on one day of lo..hi fail the job, so no row is repeated.  Rows
+    with no valid version get NULLs.
     """
-    days = account_days(accounts, lo, hi).select(
-        F.col("account_rk").alias("_v_acc"), F.col("on_date").alias("_v_date"),
+    versions = checked_versions(accounts, lo, hi).select(
+        F.col("account_rk").alias("_v_acc"), F.col("from_date").alias("_v_from"), F.col("to_date").alias("_v_to"),
         *[F.col(a).alias(f"_v_{a}") for a in attrs],
     )
-    joined = df.join(days, (F.col(account_col) == F.col("_v_acc")) & (F.col(date_col) == F.col("_v_date")), "left")
-    return joined.drop("_v_acc", "_v_date")
+    valid = (F.col(account_col) == F.col("_v_acc")) & F.col(date_col).between(F.col("_v_from"), F.col("_v_to"))
+    return df.join(versions, valid, "left").drop("_v_acc", "_v_from", "_v_to")
 
 
 def currency_classes(accounts: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def ledger_pairs(ledger: DataFrame, key_col: str = "ledger_account", chapter_col
 def ledger_match(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each distinct version with the chapter of its trimmed five-character ledger account."""
     versions = accounts.select("account_rk", START, "account_number").dropDuplicates(["account_rk", START, "account_number"])
-    pairs = broadcast_if_small(ledger_pairs(ledger))
+    pairs = ledger_pairs(ledger)
     out = versions.withColumn("ledger_account", trimmed_prefix(F.col("account_number"))).join(
         pairs, F.col("ledger_account") == F.col("ledger_key"), "left"
     )

@@ -12,6 +12,7 @@ from saldo.functions.dates import as_date
 from saldo.functions.money import ASSET, LIABILITY, is_foreign, money
 from saldo.functions.text import ledger_prefix
 from saldo.operators.accounts import START, END
+from saldo.operators.balances import month_edge_balances
 from saldo.operators.fx import with_rate
 
 
@@ -39,40 +40,25 @@ def monthly_turnover(turnover: DataFrame, months: Iterable[dt.date]) -> DataFram
     )
 
 
-def month_edges(balances: DataFrame, months: Iterable[dt.date]) -> tuple[DataFrame, DataFrame]:
-    """Balances on the day before each month and on its last day, keyed by (month_start, account_rk)."""
-    months = list(months)
-    befores = [m - dt.timedelta(days=1) for m in months]
-    lasts = [(m.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1) for m in months]
-    b_open = balances.where(F.col("on_date").isin(*befores)).select(
-        F.date_add("on_date", 1).alias("month_start"), "account_rk",
-        F.col("balance_out").alias("open"), F.col("balance_out_rub").alias("open_rub"))
-    b_close = balances.where(F.col("on_date").isin(*lasts)).select(
-        F.trunc("on_date", "MM").alias("month_start"), "account_rk",
-        F.col("balance_out").alias("close"), F.col("balance_out_rub").alias("close_rub"))
-    return b_open, b_close
-
-
 def monthly_statement(accounts: DataFrame, balances: DataFrame, turnover: DataFrame,
                       months: Iterable[dt.date]) -> DataFrame:
     """Opening balance, debit and credit turnover and closing balance per month and account."""
     months = list(months)
     base = accounts_per_month(accounts, months)
     t = monthly_turnover(turnover, months)
-    b_open, b_close = month_edges(balances, months)
+    edges = month_edge_balances(balances, months, ["balance_out", "balance_out_rub"])
     z = F.lit(0)
-    j = base.join(b_open, ["month_start", "account_rk"], "left").join(t, ["month_start", "account_rk"], "left") \
-        .join(b_close, ["month_start", "account_rk"], "left")
+    j = base.join(edges, ["month_start", "account_rk"], "left").join(t, ["month_start", "account_rk"], "left")
     return j.select(
         "month_start", "account_rk",
-        money(F.col("open")).alias("opening"),
+        money(F.col("open_balance_out")).alias("opening"),
         money(F.coalesce(F.col("db"), z)).alias("debit_turnover"),
         money(F.coalesce(F.col("cr"), z)).alias("credit_turnover"),
-        money(F.col("close")).alias("closing"),
-        money(F.col("open_rub")).alias("opening_rub"),
+        money(F.col("close_balance_out")).alias("closing"),
+        money(F.col("open_balance_out_rub")).alias("opening_rub"),
         money(F.coalesce(F.col("db_rub"), z)).alias("debit_turnover_rub"),
         money(F.coalesce(F.col("cr_rub"), z)).alias("credit_turnover_rub"),
-        money(F.col("close_rub")).alias("closing_rub"),
+        money(F.col("close_balance_out_rub")).alias("closing_rub"),
     )
 
 
@@ -101,14 +87,13 @@ def reconciliation_breaks(accounts: DataFrame, balances: DataFrame, turnover: Da
     v = v.where((F.col(START) <= F.col("last_day")) & (F.col(END).isNull() | (F.col(END) >= F.col("last_day"))))
     v = v.where(F.col("char_type").isin(asset, liability)).select("month_start", "account_rk", "char_type").dropDuplicates()
     t = monthly_turnover(turnover, months)
-    b_open, b_close = month_edges(balances, months)
+    edges = month_edge_balances(balances, months, ["balance_out", "balance_out_rub"])
     z = F.lit(0)
-    j = v.join(b_open, ["month_start", "account_rk"], "left").join(t, ["month_start", "account_rk"], "left") \
-        .join(b_close, ["month_start", "account_rk"], "left")
-    opening = F.coalesce(F.col("open"), z)
+    j = v.join(edges, ["month_start", "account_rk"], "left").join(t, ["month_start", "account_rk"], "left")
+    opening = F.coalesce(F.col("open_balance_out"), z)
     net = F.coalesce(F.col("db"), z) - F.coalesce(F.col("cr"), z)
     expected = money(F.when(F.col("char_type") == asset, opening + net).otherwise(opening - net))
-    closing = money(F.coalesce(F.col("close"), z))
+    closing = money(F.coalesce(F.col("close_balance_out"), z))
     out = j.select("month_start", "account_rk", expected.alias("expected"), closing.alias("closing"))
     return out.where(F.col("expected") != F.col("closing")).withColumn(
         "difference", money(F.col("closing") - F.col("expected")))

@@ -20,8 +20,9 @@ the shuffle, and the recursion becomes running sums within restart segments.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date, day_number, from_day_number, to_py_date
@@ -238,3 +239,24 @@ def prior_day_balances(accounts: DataFrame, balances: DataFrame, d: str | dt.dat
         money(F.coalesce(F.col("p"), z)).alias("prev_balance_out"),
         money(F.coalesce(F.col("p_rub"), z)).alias("prev_balance_out_rub"),
     )
+
+
+def month_edge_balances(balances: DataFrame, months: Iterable[dt.date], measures: Iterable[str]) -> DataFrame:
+    """Per account and month: each measure the day before the month (``open_*``) and on its last day (``close_*``).
+
+    Keyed by ``month_start``.  Both edges come from one pass over the balances,
+    so a balance mart computed in the same plan is computed once.
+    """
+    months, measures = list(months), list(measures)
+    before = [m - dt.timedelta(days=1) for m in months]
+    last = [(m.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1) for m in months]
+
+    def edge(month: Column, at_open: bool) -> Column:
+        values = [F.when(F.lit(at_open == (side == "open")), F.col(m)).alias(f"{side}_{m}") for side in ("open", "close") for m in measures]
+        return F.struct(month.alias("month_start"), *values)
+
+    edges = F.array(edge(F.date_add("on_date", 1), True), edge(F.trunc("on_date", "MM"), False))
+    rows = balances.where(F.col("on_date").isin(*before, *last)).select("account_rk", "on_date", F.inline(edges))
+    rows = rows.where(F.col("month_start").isin(*months) & (F.col("on_date").isin(*last) | (F.col("on_date") < F.col("month_start"))))
+    return rows.groupBy("account_rk", "month_start").agg(
+        *[F.max(f"{side}_{m}").alias(f"{side}_{m}") for side in ("open", "close") for m in measures])

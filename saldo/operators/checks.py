@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date
-from saldo.operators.common import broadcast_if_small
+from saldo.operators.accounts import valid_on_expr
+from saldo.session import stored
 
 
 def duplicate_groups(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -73,28 +74,18 @@ def posting_legs(postings: DataFrame) -> DataFrame:
 def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Posting legs whose account is unknown ('unknown_account') or not valid that day ('not_valid').
 
-    The failing (account, day) keys are found first, from the distinct keys
-    of all legs (aggregated map-side) against the days the distinct versions
-    cover; only then are the legs with those keys fetched, through a
-    size-checked broadcast.  The postings themselves are never shuffled, so
-    a hot account costs nothing extra.
+    The distinct (account, day) keys of all legs, aggregated map-side, are
+    matched to the versions valid that day.  The few keys that fail are stored
+    once, and the legs with those keys are then fetched from the postings.
     """
     legs = posting_legs(postings)
-    bounds = postings.agg(F.min("oper_date").alias("lo"), F.max("oper_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return legs.withColumn("reason", F.lit(None).cast("string")).limit(0)
-    lo_c, hi_c = as_date(bounds["lo"]), as_date(bounds["hi"])
-    v = accounts.select("account_rk", "data_actual_date", "data_actual_end_date").dropDuplicates()
-    s = F.greatest(F.col("data_actual_date"), lo_c)
-    e = F.least(F.coalesce(F.col("data_actual_end_date"), hi_c), hi_c)
-    valid_days = v.where(s <= e).select("account_rk", F.explode(F.sequence(s, e)).alias("oper_date"))
+    versions = accounts.select(F.col("account_rk").alias("_acc"), "data_actual_date", "data_actual_end_date").dropDuplicates()
     keys = legs.select("account_rk", "oper_date").distinct()
-    bad = keys.join(valid_days, ["account_rk", "oper_date"], "left_anti")
+    bad = keys.join(versions, (F.col("account_rk") == F.col("_acc")) & valid_on_expr(F.col("oper_date")), "left_anti")
     known = accounts.select("account_rk").distinct().withColumn("_known", F.lit(True))
     reason = F.when(F.col("_known").isNull(), F.lit("unknown_account")).otherwise(F.lit("not_valid"))
-    bad = bad.join(known, "account_rk", "left").select("account_rk", "oper_date", reason.alias("reason"))
-    out = legs.join(broadcast_if_small(bad), ["account_rk", "oper_date"])
-    return out.select(*postings.columns, "leg", "account_rk", "reason")
+    bad = stored(bad.join(known, "account_rk", "left").select("account_rk", "oper_date", reason.alias("reason")), "orphan-keys")
+    return legs.join(bad, ["account_rk", "oper_date"]).select(*postings.columns, "leg", "account_rk", "reason")
 
 
 def duplicate_postings(postings: DataFrame) -> DataFrame:

@@ -1,32 +1,10 @@
-"""Helpers shared by the operators: bounded broadcasts and in-plan checks."""
+"""Helpers shared by the operators: in-plan checks, key texts and constant columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides are broadcast only when they hold at most this many rows.
-# Rates and the ledger directory have a fixed size far below it; anything
-# larger is left to the planner's shuffle joins.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_count(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
-    """Rows of ``df``, counted no further than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, upper_bound: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast after proving it has at most ``max_rows`` rows.
-
-    ``upper_bound`` is a row count already known to bound ``df`` (for
-    example the rows of the source table a lookup is derived from); without
-    it the proof is a bounded count of ``df`` itself, which never scans more
-    than the limit.  A larger side is returned unmarked and joined by shuffle.
-    """
-    n = upper_bound if upper_bound is not None else bounded_count(df, max_rows)
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def fail_where(df: DataFrame, condition: Column, message: Column | str) -> DataFrame:
     """Keep every row, but fail the job when any row meets ``condition``.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date
 from saldo.functions.money import money
-from saldo.operators.common import broadcast_if_small, fail_where, key_text
+from saldo.operators.common import fail_where, key_text
 from saldo.schemas import RATE
 
 
@@ -68,11 +68,10 @@ def with_rate(df: DataFrame, lookup: DataFrame, date_col: str, currency_col: str
               out: str = "rate") -> DataFrame:
     """Attach ``rate(date, currency)`` from a lookup; 1 when absent, NULL or NULL currency.
 
-    The lookup is keyed by currency and day, so it is broadcast after a
-    bounded count of its rows.  That count also evaluates the lookup's
-    conflict check over every rate, not only the days the join happens to use.
+    The lookup is keyed by currency and day.  Its conflict check covers every
+    rate, not only the days that the join happens to use.
     """
-    lk = broadcast_if_small(lookup).select(
+    lk = lookup.select(
         F.col("currency_rk").alias("_fx_cur"), F.col("rate_date").alias("_fx_date"), F.col("rate").alias("_fx_rate")
     )
     joined = df.join(

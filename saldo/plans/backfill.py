@@ -1,10 +1,9 @@
 """Stored daily marts: backfill, single-day steps, resume after a stop and late-data restatement.
 
 Every write replaces exactly the requested dates, so any of these can be
-rerun.  Each mart is computed for the whole range in one plan and written
-once; later stages read the stored rows back, which also cuts lineage.
-A small progress table records every day whose turnover and balance are
-both stored, which is what a restart trusts.
+rerun.  The range is stored in stretches of days; both marts of a stretch are
+written before its days are marked complete, and the marks of days about to be
+rewritten are withdrawn first.  A restart trusts only these marks.
 """
 
 from __future__ import annotations
@@ -13,15 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from saldo.functions.dates import to_py_date
 from saldo.operators import balances as B
 from saldo.operators import turnover as TO
-from saldo.plans.storage import Warehouse
+from saldo.plans.storage import Warehouse, holds_files
 from saldo.sources.tables import Ledger
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("on_date", T.DateType(), False)])
+PROGRESS_SCHEMA = "on_date date, complete boolean, entry long"
+# Days stored and marked together by a backfill.
+STRETCH_DAYS = 31
+# Names the turnover that a backfill stored among the changes that streams add to.
+BASE_CHANGE = "base"
 
 
 def days_between(lo: dt.date, hi: dt.date) -> list[dt.date]:
@@ -37,21 +39,43 @@ class MartStore:
         self.progress_path = f"{self.wh.root}/logs/mart_progress"
 
     # ------------------------------------------------------------- progress
+    def _progress(self) -> DataFrame | None:
+        found = holds_files(self.spark, self.progress_path)
+        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path) if found else None
+
     def completed_days(self) -> list[dt.date]:
-        try:
-            df = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
-        except Exception:
+        """Days whose latest mark says that both marts are stored."""
+        marks = self._progress()
+        if marks is None:
             return []
-        return sorted({r[0] for r in df.distinct().collect()})
+        latest = marks.groupBy("on_date").agg(F.max_by("complete", "entry").alias("complete"))
+        return sorted(r["on_date"] for r in latest.where("complete").collect())
 
-    def mark_done(self, days: list[dt.date]) -> None:
+    def _mark(self, days: list[dt.date], complete: bool) -> None:
         if days:
-            self.spark.createDataFrame([(d,) for d in days], PROGRESS_SCHEMA).write.mode("append").parquet(
-                self.progress_path)
+            marks = self._progress()
+            entry = (marks.agg(F.max("entry")).first()[0] or 0) + 1 if marks is not None else 1
+            rows = self.spark.createDataFrame([(d, complete, entry) for d in days], PROGRESS_SCHEMA)
+            rows.coalesce(1).write.mode("append").parquet(self.progress_path)
+
+    def mark_done(self, days: list[dt.date]) -> None:
+        self._mark(days, True)
+
+    def withdraw(self, days: list[dt.date]) -> None:
+        """Take back the marks of days that are about to be rewritten."""
+        self._mark(sorted(set(days) & set(self.completed_days())), False)
 
     # ---------------------------------------------------------------- marts
     def write_turnover(self, turnover: DataFrame, lo: dt.date, hi: dt.date) -> None:
-        self.wh.replace_slices("dm_account_turnover_f", turnover, [(d,) for d in days_between(lo, hi)])
+        """Replace the turnover of lo..hi, also as the base that streamed postings of these days add to."""
+        days = days_between(lo, hi)
+        stale = self.wh.read("dm_turnover_delta").where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
+        self.wh.clear("dm_turnover_delta", [tuple(r) for r in stale.select("on_date", "change_id").distinct().collect()])
+        if "currency_rk" in turnover.columns:
+            base = turnover.withColumn("change_id", F.lit(BASE_CHANGE))
+            self.wh.replace_slices("dm_turnover_delta", base, [(d, BASE_CHANGE) for d in days])
+            turnover = self.wh.read("dm_turnover_delta").where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
+        self.wh.replace_slices("dm_account_turnover_f", turnover, [(d,) for d in days])
 
     def write_balances(self, balances: DataFrame, lo: dt.date, hi: dt.date) -> None:
         self.wh.replace_slices("dm_account_balance_f", balances, [(d,) for d in days_between(lo, hi)])
@@ -64,36 +88,38 @@ class MartStore:
 
 
 def backfill(store: MartStore, lg: Ledger, opening: str | dt.date, hi: str | dt.date,
-             debit_to: str = "credit_account") -> None:
+             debit_to: str = "credit_account", stretch_days: int = STRETCH_DAYS) -> None:
     """Store the opening balance, daily turnover and daily balances for opening+1 .. hi.
 
     Uses the legacy rules by default (``debit_to='credit_account'``).  The
-    balances are computed from the stored turnover and seed.
+    balances are computed from the stored turnover and seed.  A run that is
+    stopped can be continued with :func:`resume`.
     """
     o, h = to_py_date(opening), to_py_date(hi)
-    lo = o + dt.timedelta(days=1)
-    seed = B.opening_seed(lg.balances, lg.rates, o)
-    store.write_balances(seed, o, o)
-    t = TO.account_turnover(lg.postings, lg.rates, lo, h, debit_to=debit_to)
-    store.write_turnover(t, lo, h)
-    stored_t = store.turnover().where(F.col("on_date").between(F.lit(lo), F.lit(h)))
-    stored_seed = store.balances().where(F.col("on_date") == F.lit(o))
-    bal = B.roll_forward(lg.accounts, stored_seed, stored_t, lo, h)
-    store.write_balances(bal, lo, h)
-    store.mark_done(days_between(o, h))
+    store.withdraw(days_between(o, h))
+    store.write_balances(B.opening_seed(lg.balances, lg.rates, o), o, o)
+    store.mark_done([o])
+    rebuild_from(store, lg, o + dt.timedelta(days=1), h, debit_to, stretch_days)
 
 
 def rebuild_from(store: MartStore, lg: Ledger, start: dt.date, hi: dt.date,
-                 debit_to: str = "credit_account") -> None:
+                 debit_to: str = "credit_account", stretch_days: int = STRETCH_DAYS) -> None:
     """Recompute turnover and balances for start .. hi, seeded from the stored balances of start - 1."""
-    before = start - dt.timedelta(days=1)
-    t = TO.account_turnover(lg.postings, lg.rates, start, hi, debit_to=debit_to)
-    store.write_turnover(t, start, hi)
-    stored_t = store.turnover().where(F.col("on_date").between(F.lit(start), F.lit(hi)))
-    seed = store.balances().where(F.col("on_date") == F.lit(before))
-    bal = B.roll_forward(lg.accounts, seed, stored_t, start, hi)
-    store.write_balances(bal, start, hi)
-    store.mark_done(days_between(start, hi))
+    store.withdraw(days_between(start, hi))
+    while start <= hi:
+        end = min(hi, start + dt.timedelta(days=stretch_days - 1))
+        t = TO.account_turnover(lg.postings, lg.rates, start, end, debit_to=debit_to)
+        store.write_turnover(t, start, end)
+        restate_balances(store, lg.accounts, start, end)
+        store.mark_done(days_between(start, end))
+        start = end + dt.timedelta(days=1)
+
+
+def restate_balances(store: MartStore, accounts: DataFrame, start: dt.date, hi: dt.date) -> None:
+    """Recompute the balances of start .. hi from the stored turnover and the stored balances of start - 1."""
+    turnover = store.turnover().where(F.col("on_date").between(F.lit(start), F.lit(hi)))
+    seed = store.balances().where(F.col("on_date") == F.lit(start - dt.timedelta(days=1)))
+    store.write_balances(B.roll_forward(accounts, seed, turnover, start, hi), start, hi)
 
 
 def resume(store: MartStore, lg: Ledger, opening: str | dt.date, hi: str | dt.date) -> dt.date | None:

@@ -15,6 +15,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,13 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """True if the folder exists and holds anything but hidden files."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
+
+
 class Warehouse:
     """Tables kept under one root folder: ``<root>/<database>/<table>``."""
 
@@ -68,13 +76,7 @@ class Warehouse:
 
     # ---------------------------------------------------------------- reading
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return False
-        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+        return holds_files(self.spark, self.path(table))
 
     def read(self, table: str, with_load_id: bool = False) -> DataFrame:
         """The stored rows, or an empty frame of the table's schema when nothing is stored."""
@@ -124,10 +126,18 @@ class Warehouse:
         rows = rows.hint("rebalance", *keys)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*keys).parquet(self.path(table))
-        written = {tuple(r) for r in obs.get["written"]}
+        try:
+            written = {tuple(r) for r in obs.get["written"]}
+        except Py4JJavaError:
+            # Spark drops the observation along with a plan that it proves to have no rows.
+            written = set()
         empty = [s for s in wanted if s not in written]
-        if empty and self.exists(table):
-            self._clear(table, empty)
+        self.clear(table, empty)
+
+    def clear(self, table: str, slices: Sequence[tuple]) -> None:
+        """Empty the partitions named in ``slices``."""
+        if slices and self.exists(table):
+            self._clear(table, list(slices))
 
     def _clear(self, table: str, slices: list[tuple]) -> None:
         spec = TABLES[table]

@@ -88,7 +88,7 @@ TURNOVER_DELTA = T.StructType([
     _f("credit_amount_rub", MONEY),
     _f("debet_amount", MONEY),
     _f("debet_amount_rub", MONEY),
-    _f("batch_id", T.LongType(), False),
+    _f("change_id", T.StringType(), False),
 ])
 
 DM_ACCOUNT_BALANCE_F = T.StructType([
@@ -195,7 +195,7 @@ TABLES = {
     "md_ledger_account_s": TableSpec("ds", "md_ledger_account_s", _by_load(MD_LEDGER_ACCOUNT_S), (LOAD_ID,)),
     "dm_account_turnover_f": TableSpec("dm", "dm_account_turnover_f", DM_ACCOUNT_TURNOVER_F, ("on_date",)),
     "dm_account_balance_f": TableSpec("dm", "dm_account_balance_f", DM_ACCOUNT_BALANCE_F, ("on_date",)),
-    "dm_turnover_delta": TableSpec("dm", "dm_turnover_delta", TURNOVER_DELTA, ("batch_id",)),
+    "dm_turnover_delta": TableSpec("dm", "dm_turnover_delta", TURNOVER_DELTA, ("on_date", "change_id")),
     "dm_f101_round_f": TableSpec("dm", "dm_f101_round_f", DM_F101_ROUND_F, ("from_date", "to_date")),
     "dm_f101_round_f_v2": TableSpec("dm", "dm_f101_round_f_v2", _by_load(DM_F101_ROUND_F), (LOAD_ID,)),
     "load_logs": TableSpec("logs", "load_logs", _by_load(LOAD_LOGS), (LOAD_ID,)),

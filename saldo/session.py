@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a ledger job wants regardless of cluster size: adaptive execution
 # (coalesces small shuffle partitions, splits skewed join partitions, converts
@@ -51,6 +52,15 @@ def storage_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the storage root for one run of a job."""
-    import uuid
-
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder of the shared storage and return what is read back.
+
+    Later steps then start from files that outlive a lost executor, steps that
+    use the rows twice do not compute them twice, and the planner knows their size.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

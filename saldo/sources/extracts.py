@@ -15,7 +15,7 @@ ordinary rows:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +34,18 @@ CP1251_UPPER = _UPPER_HALF.decode("cp1251", errors="replace")
 UTF16_MARKS = (bytearray(b"\xff\xfe"), bytearray(b"\xfe\xff"))
 UTF8_MARK = bytearray(b"\xef\xbb\xbf")
 
-# One CSV record: runs of plain characters and quoted sections (which may
-# span lines); a line break outside quotes ends it.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
-
 KEY = ["file_name", "received_at"]
 
 
-def field_pattern(sep: str) -> str:
-    """Fields of a record prefixed with ``sep``: each match is one raw field."""
-    s = "\\" + sep
-    return s + r'("(?:[^"]|"")*+"|[^' + s + r'"]*+)'
+def field_pattern(sep: str, stop: str = "") -> str:
+    """One raw field: a quote is special only at its start, where it opens a quoted part that may hold anything."""
+    return rf'(?:"(?:[^"]++|"")*+"[^{sep}{stop}]*+|[^{sep}{stop}]*+)'
+
+
+def record_pattern(sep: str) -> str:
+    """One CSV record that is not an empty line; a line break outside a quoted part ends it."""
+    one = field_pattern(sep, r"\r\n")
+    return rf"(?=[^\r\n]){one}(?:{sep}{one})*+"
 
 
 # ---------------------------------------------------------------- decoding
@@ -82,17 +83,23 @@ def separator_for(target: Column) -> Column:
 
 
 # ----------------------------------------------------------------- records
+def split_records(text: Column, sep: Column) -> Column:
+    """The records of a file's text under its separator."""
+    return F.when(sep == ",", F.regexp_extract_all(text, F.lit(record_pattern(",")), 0)) \
+        .otherwise(F.regexp_extract_all(text, F.lit(record_pattern(";")), 0))
+
+
 def split_fields(record: Column, sep: Column) -> Column:
     """Raw fields of a record (quotes still on) under the file's separator."""
-    return F.when(sep == ",", F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(field_pattern(",")), 1)) \
-        .otherwise(F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(field_pattern(";")), 1))
+    return F.when(sep == ",", F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({field_pattern(',')})"), 1)) \
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({field_pattern(';')})"), 1))
 
 
 def unquote(raw: Column) -> Column:
-    """Field value: quotes removed and doubled quotes undone; an empty field is NULL."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(quoted, inner).otherwise(raw), F.lit(""))
+    """Field value: an opening quoted part loses its quotes and doubled quotes; an empty field is NULL."""
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+    inner = F.replace(F.regexp_extract(raw, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(raw.rlike(quoted), F.concat(inner, F.regexp_extract(raw, quoted, 2))).otherwise(raw), F.lit(""))
 
 
 def records(files: DataFrame) -> DataFrame:
@@ -100,13 +107,12 @@ def records(files: DataFrame) -> DataFrame:
 
     Columns: file_name, received_at, target (lower case), sep, header (list
     of header names as written), record_no (1-based after the header), raw
-    (record text), values (field values, NULL for empty) and well_formed
-    (the fields rebuild the record exactly).
+    (record text) and values (field values, NULL for empty).
     """
     dec = with_encoding(files).select(
         *KEY, F.lower("target_table").alias("target"), "encoding",
         separator_for(F.col("target_table")).alias("sep"),
-        F.regexp_extract_all(decode_text(F.col("content"), F.col("encoding")), F.lit(RECORD_PATTERN), 0).alias("recs"),
+        split_records(decode_text(F.col("content"), F.col("encoding")), separator_for(F.col("target_table"))).alias("recs"),
     )
     sep = F.col("sep")
     head = F.element_at("recs", 1)
@@ -119,8 +125,6 @@ def records(files: DataFrame) -> DataFrame:
     return with_head.select(
         *KEY, "target", "sep", "header_raw", "header", (F.col("pos") + 1).cast("bigint").alias("record_no"), "raw",
         F.transform(raw_fields, unquote).alias("values"),
-        (F.when(sep == ",", F.array_join(raw_fields, ",")).otherwise(F.array_join(raw_fields, ";"))
-         == F.col("raw")).alias("well_formed"),
     )
 
 
@@ -128,8 +132,7 @@ def headers(files: DataFrame) -> DataFrame:
     """One row per delivery with its header names (also for files with no data record)."""
     dec = with_encoding(files).select(
         *KEY, F.lower("target_table").alias("target"), separator_for(F.col("target_table")).alias("sep"),
-        F.element_at(F.regexp_extract_all(decode_text(F.col("content"), F.col("encoding")),
-                                          F.lit(RECORD_PATTERN), 0), 1).alias("header_raw"),
+        F.get(split_records(decode_text(F.col("content"), F.col("encoding")), separator_for(F.col("target_table"))), 0).alias("header_raw"),
     )
     return dec.withColumn("header", F.transform(split_fields(F.coalesce("header_raw", F.lit("")), F.col("sep")), unquote))
 
@@ -145,6 +148,7 @@ class TargetRule:
     reject_unknown: bool = True
     text_limits: dict = field(default_factory=lambda: dict(TEXT_LIMITS))
     target: str | None = None
+    iso_dates: bool = False
 
     @property
     def target_name(self) -> str:
@@ -163,9 +167,13 @@ RULES = {
     "md_account_d": TargetRule("md_account_d", ("data_actual_date", "account_rk"), ("data_actual_date", "account_rk")),
     "md_ledger_account_s": TargetRule("md_ledger_account_s", (), ()),
     RATE_TABLE: TargetRule(RATE_TABLE, ("data_actual_date", "data_actual_end_date", "currency_rk", "reduced_cource",
-                                        "code_iso_num"), ("data_actual_date", "currency_rk"), reject_unknown=False),
+                                        "code_iso_num"), ("data_actual_date", "currency_rk")),
 }
-STAGING_RULES = {t: RULES[t] for t in STAGING_TABLES}
+# What loads enforce: of the text lengths only that of account numbers, and
+# rate files may carry further columns.
+STAGING_RULES = {t: replace(RULES[t], text_limits={"account_number": TEXT_LIMITS["account_number"]}) for t in STAGING_TABLES}
+RATE_RULES = {RATE_TABLE: replace(RULES[RATE_TABLE], text_limits={}, reject_unknown=False)}
+LOAD_RULES = STAGING_RULES | RATE_RULES
 
 
 def value_of(name: str) -> Column:
@@ -175,10 +183,12 @@ def value_of(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("values"), pos.cast("int")))
 
 
-def typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed(text: Column, dtype: T.DataType, iso_dates: bool = False) -> tuple[Column, Column]:
     """(parsed value, parse succeeded) for a non-NULL text of a column type."""
     if isinstance(dtype, T.DateType):
         v = parse_date(text)
+        if iso_dates:
+            v = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), v)
         return v, v.isNotNull()
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         v = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(dtype))
@@ -210,7 +220,7 @@ def checked_records(recs: DataFrame, rule: TargetRule) -> DataFrame:
     """
     cols = rule.columns
     texts = {f.name: value_of(f.name) for f in cols}
-    parsed = {f.name: typed(texts[f.name], f.dataType) for f in cols}
+    parsed = {f.name: typed(texts[f.name], f.dataType, rule.iso_dates) for f in cols}
     bad_parse = F.lit(False)
     for f in cols:
         bad_parse = bad_parse | (texts[f.name].isNotNull() & ~parsed[f.name][1])
@@ -221,7 +231,7 @@ def checked_records(recs: DataFrame, rule: TargetRule) -> DataFrame:
     for c, n in rule.text_limits.items():
         if c in texts:
             too_long = too_long | (F.length(texts[c]) > n)
-    wrong_count = (F.size("values") != F.size("header")) | ~F.col("well_formed")
+    wrong_count = F.size("values") != F.size("header")
     fault = (
         F.when(wrong_count, F.lit("field_count"))
         .when(bad_parse, F.lit("parse"))

@@ -4,41 +4,35 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.plans.storage import Warehouse
 from saldo.schemas import DM_F101_ROUND_F, REPORT_COPY_TABLE
 from saldo.sources import extracts as E
 
-# CSV dialect of the report file: ',' separated, '"' quoting with doubled
-# quotes, edge spaces kept, NULL and '' both written as an empty field.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": "",
-    "dateFormat": "yyyy-MM-dd",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-}
-
 REPORT_RULE = E.TargetRule("dm_f101_round_f_v2", (), (), reject_unknown=False, text_limits={},
-                           target=REPORT_COPY_TABLE)
+                           target=REPORT_COPY_TABLE, iso_dates=True)
+
+
+def csv_field(value: Column) -> Column:
+    """A field of the report file: quoted if it holds a comma, quote, line break or edge space; NULL is empty."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[,"\r\n]|^\s|\s$'), quoted).otherwise(text)
 
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one UTF-8 CSV file with a header into folder ``path``, replacing earlier output.
 
-    The report is small (ledger accounts × sides × periods), so it is
-    coalesced into a single file.  Returns the path of the written file.
+    The report is small (ledger accounts × sides × periods), so one task
+    writes it.  Returns the path of the written file.
     """
-    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     spark = df.sparkSession
+    header = spark.createDataFrame([(0, ",".join(df.columns))], "part int, value string")
+    lines = df.select(F.lit(1).alias("part"), F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
+    ordered = header.unionByName(lines).repartition(1).sortWithinPartitions("part")
+    ordered.select("value").write.mode("overwrite").text(path)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path").collect()
     if len(files) != 1:
         raise RuntimeError(f"expected one CSV file in {path}, found {len(files)}")

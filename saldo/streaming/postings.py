@@ -1,13 +1,14 @@
 """Turnover and balance marts maintained from a stream of postings.
 
 Each micro-batch is aggregated into turnover changes per (day, account,
-currency), which are stored under the batch id; storing a batch again (as
-Structured Streaming does when it replays a batch after a restart) replaces
-its earlier changes, so every posting counts exactly once.  The turnover
-mart rows of the days a batch touched are then re-added up from all stored
-changes, so late postings update days already written.  Optionally the
-balance mart is restated from the earliest touched day to the end of the
-range, seeded from the stored balances of the day before.
+currency), which are stored by day under the batch's name; storing a batch
+again (as Structured Streaming does when it replays a batch after a restart)
+replaces its earlier changes, so every posting counts exactly once.  The
+turnover mart rows of the days a batch touched are then re-added up from all
+changes of those days, of which backfilled turnover is the first, so late
+postings update days already written.  Optionally the balance mart is restated
+from the earliest touched day to the end of the range, seeded from the stored
+balances of the day before.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.functions.dates import to_py_date
 from saldo.operators import balances as B
 from saldo.operators import turnover as TO
-from saldo.plans.backfill import MartStore, days_between
+from saldo.plans.backfill import MartStore, days_between, restate_balances
+from saldo.session import stored
+from saldo.streaming import batch_name
 
 
 def _changes(store: MartStore, dates: list[dt.date]) -> DataFrame:
@@ -41,40 +44,36 @@ def initialise_balances(store: MartStore, accounts: DataFrame, seed: DataFrame,
     store.write_balances(bal, lo, hi)
 
 
-def batch_handler(store: MartStore, rates: DataFrame, lo, hi, debit_to: str = "credit_account",
-                  accounts: DataFrame | None = None):
-    """A ``foreachBatch`` function updating the stored marts from one micro-batch of postings."""
+def apply_postings(store: MartStore, postings: DataFrame, rates: DataFrame, name: str, lo, hi,
+                   debit_to: str = "credit_account", accounts: DataFrame | None = None) -> None:
+    """Fold a batch of postings into the stored marts; a batch of the same name is replaced, not added."""
     lo_d, hi_d = to_py_date(lo), to_py_date(hi)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = TO.account_turnover(batch, rates, lo_d, hi_d, debit_to=debit_to)
-        store.wh.replace_slices("dm_turnover_delta", delta.withColumn("batch_id", F.lit(batch_id)), [(batch_id,)])
-        stored = store.wh.read("dm_turnover_delta").where(F.col("batch_id") == batch_id)
-        dates = sorted(r[0] for r in stored.select("on_date").distinct().collect())
-        if not dates:
-            return
-        store.wh.replace_slices("dm_account_turnover_f", _changes(store, dates), [(d,) for d in dates])
-        if accounts is not None:
-            start = dates[0]
-            seed = store.balances().where(F.col("on_date") == F.lit(start - dt.timedelta(days=1)))
-            t = store.turnover().where(F.col("on_date").between(F.lit(start), F.lit(hi_d)))
-            bal = B.roll_forward(accounts, seed, t, start, hi_d)
-            store.write_balances(bal, start, hi_d)
-            store.mark_done(days_between(start, hi_d))
-
-    return handle
+    changes = stored(TO.account_turnover(postings, rates, lo_d, hi_d, debit_to=debit_to), "turnover-changes")
+    dates = sorted(r[0] for r in changes.select("on_date").distinct().collect())
+    if not dates:
+        return
+    if accounts is not None:
+        store.withdraw(days_between(dates[0], hi_d))
+    store.wh.replace_slices("dm_turnover_delta", changes.withColumn("change_id", F.lit(name)), [(d, name) for d in dates])
+    store.wh.replace_slices("dm_account_turnover_f", _changes(store, dates), [(d,) for d in dates])
+    if accounts is not None:
+        restate_balances(store, accounts, dates[0], hi_d)
+        store.mark_done(days_between(dates[0], hi_d))
 
 
 def run_turnover_stream(postings: DataFrame, store: MartStore, rates: DataFrame, checkpoint: str, lo, hi,
-                        accounts: DataFrame | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        accounts: DataFrame | None = None) -> StreamingQuery:
     """Process every posting available in the streaming source, then stop.
 
     ``postings`` is a streaming DataFrame (for example a file source over a
     landing folder).  The checkpoint keeps the progress, so a later call
     with the same checkpoint resumes after the last committed batch.
     """
-    handler = batch_handler(store, rates, lo, hi, accounts=accounts)
-    q = (postings.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_postings(store, batch, rates, batch_name(store.spark, checkpoint, batch_id), lo, hi, accounts=accounts)
+
+    q = (postings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return q
