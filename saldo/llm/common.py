@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: stored steps, running totals and word patterns."""
+"""Helpers shared by the corpus operators: running totals and word patterns."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.session import fresh_folder
+from saldo.session import stored
+
+__all__ = ["SPACE_RUN", "WORD", "bind", "running_total", "stored"]
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_RUN = r"[ \t-\r]+"
@@ -18,17 +20,6 @@ WORD = r"[^ \t-\r]+"
 CELLS = 4096
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet into a new folder of the shared storage and return what is read back.
-
-    Later steps then start from files that outlive a lost executor, and steps
-    that use the rows twice do not compute them twice.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.element_at(F.transform(F.array(value), use), 1)
