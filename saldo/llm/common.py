@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.session import stored
 
-__all__ = ["SPACE_RUN", "WORD", "bind", "running_total", "stored"]
+__all__ = ["SPACE_RUN", "WORD", "bind", "running_total", "short_batches", "stored", "text_udf"]
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_RUN = r"[ \t-\r]+"
@@ -19,6 +19,23 @@ WORD = r"[^ \t-\r]+"
 # billion rows then has about 250,000 rows in each window partition.
 CELLS = 4096
 
+# Most bytes of texts that a Python worker is handed at once.
+BATCH_BYTES = 4 << 20
+
+
+def short_batches() -> None:
+    """Hand rows to Python in batches bounded by size, from now on in this session.
+
+    The default bound suits short rows; with texts, workers would hold many megabytes several times over.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def text_udf(returns: str):
+    """An Arrow function over whole columns that gets :func:`short_batches`."""
+    short_batches()
+    return F.arrow_udf(returns)
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saldo.llm.common import text_udf
 from saldo.llm.texts import RunHasher, chunks, mixed, word_bounds
 
 SAMPLES = 64
@@ -77,7 +78,7 @@ def fingerprint(text: Column, samples: int = SAMPLES, shingle_words: int = SHING
     and wordless texts have the fingerprint of all zeros.
     """
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def sample(texts: pa.Array) -> pa.Array:
         draw, hasher, out = Sampler(samples), RunHasher(), []
         for _, data, offsets in chunks(texts):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldo.llm.common import short_batches, text_udf
 from saldo.llm.texts import mixed
 
 DIMENSIONS = 1024
@@ -30,7 +31,7 @@ def _letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
     return bits.astype(np.int8) * 2 - 1
 
 
-def text_vectors(texts: list[str], dimensions: int = DIMENSIONS, block: int = 8192) -> np.ndarray:
+def text_vectors(texts: list[str], dimensions: int = DIMENSIONS, block: int = 2048) -> np.ndarray:
     """One row per text: the sum of its triples' vectors, all zeros without letters.
 
     Letters are lower-cased.  Anything between two words counts as one blank,
@@ -106,6 +107,7 @@ def learn_profiles(
             [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.int64()))], names=["lang", "v"]
         )
 
+    short_batches()
     each = chosen.mapInArrow(bundle, "lang string, v array<long>").select("lang", F.posexplode("v"))
     total = each.groupBy("lang", "pos").agg(F.sum("col").alias("x"))
     rows = total.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("pos", "x"))).alias("v")).collect()
@@ -121,7 +123,7 @@ def language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     names = sorted(profiles)
     matrix = _unit(np.array([profiles[n] for n in names])).astype(np.float32) if names else None
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @text_udf("struct<lang_pred:string,score:double>")
     def predict(column: pa.Array) -> pa.Array:
         texts = [t or "" for t in column.to_pylist()]
         langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.common import running_total, stored
+from saldo.llm.common import running_total, short_batches, stored
 
 PIECES = "doc_id {key}, piece int, start long, length long, ids binary"
 
@@ -32,7 +32,7 @@ class SpaceSplitEncoder:
     other white space makes the text go through the splitting pattern.
     """
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -100,6 +100,7 @@ def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, le
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
+    short_batches()
     return docs.select(key, text).mapInArrow(cut, PIECES.format(key=key_type))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.common import stored
+from saldo.llm.common import stored, text_udf
 
 KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("form", "gazetteer", "context", "edges")
@@ -130,7 +130,7 @@ def votes(text: str, start: int, kind: int, end: int, proposed: bool) -> tuple[i
 def find_spans(text: Column) -> Column:
     """Base and proposed spans of a whole text with their votes."""
 
-    @F.arrow_udf(f"array<{SPAN}>")
+    @text_udf(f"array<{SPAN}>")
     def search(texts: pa.Array) -> pa.Array:
         rows = []
         for t in texts.to_pylist():
@@ -218,7 +218,7 @@ def span_text(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; overlapping spans become one mark."""
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for t, own in zip(texts.to_pylist(), found.to_pylist()):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.common import stored
+from saldo.llm.common import short_batches, stored
 from saldo.llm.texts import RunHasher, chunks, word_bounds
 
 PASSAGE_WORDS = 50
@@ -99,6 +99,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             owner, hashes = (np.concatenate([np.zeros(0, t), *x]) for x, t in ((owner, np.int64), (hashes, np.uint64)))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(hashes.view(np.int64))], names=["doc_id", "hash"])
 
+    short_batches()
     suffixes = stored(rows.mapInArrow(heads, f"doc_id {key_type}, hash long"), "suffixes")
     matched = suffixes.join(_shared(suffixes).select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("heads"))
 

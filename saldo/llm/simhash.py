@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from saldo.llm.common import stored
+from saldo.llm.common import stored, text_udf
 
 BITS = 64
 # Buckets with more fingerprints than this are dealt again by finer masks.
@@ -51,7 +51,7 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 def with_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int = 3) -> DataFrame:
     """Add ``name``: the SimHash of the whole text as LONG.  NULL and wordless texts have 0."""
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from saldo.llm.common import stored
+from saldo.llm.common import short_batches, stored, text_udf
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|textarea|title|template|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -140,6 +140,7 @@ def page_slots(pages: DataFrame) -> DataFrame:
                 names=["page_id", "host", "token", "n", "size", "linked", "main", "content"],
             )
 
+    short_batches()
     return pages.mapInArrow(read, SLOTS.format(page=pages.schema["page_id"].dataType.simpleString()))
 
 
@@ -187,7 +188,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup:
     read = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"), F.col(markup).alias("html"))
     other = stored(other_slots(read.select("page_id", "host", "html")), "templates")
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def extract(htmls: pa.Array, dropped: pa.Array) -> pa.Array:
         return pa.array([page_text(h or "", frozenset(d or ())) for h, d in zip(htmls.to_pylist(), dropped.to_pylist())], pa.string())
 
