@@ -32,7 +32,9 @@ class SpaceSplitEncoder:
     other white space makes the text go through the splitting pattern.
     """
 
-    def __init__(self, path: str, remember: int = 200_000):
+    def __init__(self, path: str, remember: int = 100_000):
+        # A task has one core; other tasks of the executor use the rest.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -41,8 +43,12 @@ class SpaceSplitEncoder:
         self._after_space: dict[str, bytes] = {}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        # The tokenizer's results take many times the room of the ids, so a few are made at a time.
+        out = []
+        for at in range(0, len(parts), 2_000):
+            found = self._tokenizer.encode_batch_fast(parts[at : at + 2_000], add_special_tokens=False)
+            out += [np.array(e.ids, "<u4").tobytes() for e in found]
+        return out
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self._split(t) for t in texts]
@@ -104,7 +110,7 @@ def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, le
     return docs.select(key, text).mapInArrow(cut, PIECES.format(key=key_type))
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterable[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, rows: int = 200) -> Iterable[pa.RecordBatch]:
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
 
