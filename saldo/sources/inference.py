@@ -22,7 +22,7 @@ def infer_schema(files: DataFrame) -> DataFrame:
     when every value is a valid YYYY-MM-DD date, else 'string'; a column with
     no value is 'string'.  Records with the wrong field count are ignored.
     """
-    recs = E.records(files).where((F.size("values") == F.size("header")) & F.col("well_formed"))
+    recs = E.records(files).where(F.size("values") == F.size("header"))
     cells = recs.select(*E.KEY, F.posexplode("values").alias("pos", "v")).where(F.col("v").isNotNull())
     v = F.col("v")
     is_big = v.rlike(BIGINT_TEXT) & v.try_cast("bigint").isNotNull()
