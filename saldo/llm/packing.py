@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import bisect
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.common import running_total, short_batches, stored
+from saldo.llm.common import short_batches, stored
 
-PIECES = "doc_id {key}, piece int, start long, length long, ids binary"
+PIECES = "doc_id {key}, piece int, start long, length long, ids binary, part int, nth long"
+# Counts per task and length are broadcast up to this size; beyond it Spark joins by shuffle.
+BROADCAST_BYTES = 64 << 20
 
 
 class SpaceSplitEncoder:
@@ -77,13 +80,17 @@ class SpaceSplitEncoder:
 
 
 def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, length: int) -> DataFrame:
-    """Token pieces of at most ``length`` ids; a longer document's first piece takes what does not fill a whole one."""
+    """Token pieces of at most ``length`` ids; a longer document's first piece takes what does not fill a whole one.
+
+    ``part`` is the task that made a piece and ``nth`` the piece's rank among those of its length there.
+    """
     key_type = docs.schema[key].dataType.simpleString()
     vocabulary = tokenizer
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
         encode = SpaceSplitEncoder(vocabulary)
+        task, made = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for part in _slices(batch):
                 out = defaultdict(list)
@@ -100,10 +107,13 @@ def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, le
                         out["start"].append(a)
                         out["length"].append(b - a)
                         out["ids"].append(ids[4 * a : 4 * b])
+                        out["nth"].append(made[b - a])
+                        made[b - a] += 1
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(rows, pa.int64())), pa.array(out["piece"], pa.int32()), pa.array(out["start"], pa.int64()),
-                     pa.array(out["length"], pa.int64()), pa.array(out["ids"], pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"],
+                     pa.array(out["length"], pa.int64()), pa.array(out["ids"], pa.binary()),
+                     pa.array([task] * len(rows), pa.int32()), pa.array(out["nth"], pa.int64())],
+                    names=["doc_id", "piece", "start", "length", "ids", "part", "nth"],
                 )
 
     short_batches()
@@ -178,11 +188,16 @@ def pack(
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     cut = stored(pieces(docs, key, text, path, end_id, length), "pieces")
-    counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
+    by_task = stored(cut.groupBy("part", "length").count(), "lengths")
+    counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     runs = docs.sparkSession.createDataFrame(
         [(*r,) for r in plan(counts, length)], "run_length long, run_rank long, run_pieces long, run_sequence long, offset long"
     )
-    ranked = running_total(cut, ["length"], ["doc_id", "piece"], "rank")
+    # A piece's rank in its length: those of earlier tasks, then those before it in its own. Token ids stay where they are.
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = by_task.select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    before = F.broadcast(before) if by_task.count() * 32 <= BROADCAST_BYTES else before
+    ranked = cut.join(before, ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
     place = (F.col("length") == F.col("run_length")) & (F.col("rank") >= F.col("run_rank")) & (F.col("rank") < F.col("run_rank") + F.col("run_pieces"))
     return ranked.join(F.broadcast(runs), place).select(
         "doc_id", "piece", "start", "length", "ids", (F.col("run_sequence") + F.col("rank") - F.col("run_rank")).alias("sequence_id"), "offset"
