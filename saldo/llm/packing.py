@@ -32,7 +32,8 @@ class SpaceSplitEncoder:
 
     For tokenizers that split a text before a space that a visible character
     follows, as byte-level BPE does.  Words after single spaces are looked up;
-    other white space makes the text go through the splitting pattern.
+    other white space makes the text go through the splitting pattern.  Up to
+    about twice ``remember`` words are kept, those used last.
     """
 
     def __init__(self, path: str, remember: int = 100_000):
@@ -44,24 +45,40 @@ class SpaceSplitEncoder:
         self._tokenizer.encode_special_tokens = True
         self._remember = remember
         self._after_space: dict[str, bytes] = {}
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
+        self._older: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        # Byte-level BPE writes the space as this letter.
+        self._starts_with_space[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
+
+    def _ids(self, parts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Each word with its ids after a space; words without a space inside share one call."""
+        whole = [w for w in words if " " not in w]
         # The tokenizer's results take many times the room of the ids, so a few are made at a time.
-        out = []
-        for at in range(0, len(parts), 2_000):
-            found = self._tokenizer.encode_batch_fast(parts[at : at + 2_000], add_special_tokens=False)
-            out += [np.array(e.ids, "<u4").tobytes() for e in found]
-        return out
+        for at in range(0, len(whole), 2_000):
+            some = whole[at : at + 2_000]
+            (ids,) = self._ids([" " + " ".join(some)])
+            bounds = [*(4 * np.flatnonzero(self._starts_with_space[ids])).tolist(), 4 * len(ids)]
+            joined = ids.tobytes()
+            yield from zip(some, [joined[a:b] for a, b in zip(bounds, bounds[1:])], strict=True)
+        for word in words:
+            if " " in word:
+                yield word, self._ids([" " + word])[0].tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self._split(t) for t in texts]
         if len(self._after_space) > self._remember:
-            self._after_space.clear()
-        new = list(set().union(*[rest for _, rest in split]) - self._after_space.keys())
-        self._after_space.update(zip(new, self._encode([" " + w for w in new])))
-        heads = self._encode([head for head, _ in split])
+            self._older, self._after_space = self._after_space, {}
+        missing = set().union(*[rest for _, rest in split]) - self._after_space.keys()
+        known_before = missing & self._older.keys()
+        self._after_space.update((w, self._older[w]) for w in known_before)
+        self._after_space.update(self._encode_words(list(missing - known_before)))
+        heads = self._ids([head for head, _ in split])
         known = self._after_space.__getitem__
-        return [head + b"".join(map(known, rest)) for head, (_, rest) in zip(heads, split)]
+        return [head.tobytes() + b"".join(map(known, rest)) for head, (_, rest) in zip(heads, split)]
 
     @staticmethod
     def _split(text: str) -> tuple[str, list[str]]:

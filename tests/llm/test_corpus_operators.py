@@ -120,6 +120,15 @@ def test_plan_fills_sequences():
     assert len(filled) <= 1.01 * sum(n * c for n, c in counts.items()) / 1024 + 1
 
 
+def test_word_wise_token_ids_equal_those_of_whole_texts():
+    encode = packing.SpaceSplitEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), remember=3)
+    texts = ["", " ", "  a", "a  b", "a\n b", "a \n b  c", "x 's 'll <|endoftext|> y", "a\x1c b \x1c c", "tab\t x  \t y ",
+             "e\u0301 \u0301 a", "\u0085 b\u00a0 c d\u3000 e", " \u0120 \u0120a b"]
+    whole = encode._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for _ in range(3):
+        assert [list(memoryview(ids).cast("I")) for text in texts for ids in encode([text])] == [e.ids for e in whole]
+
+
 def test_pack_round_trip(spark):
     from tokenizers import Tokenizer
 
