@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date
 from saldo.functions.money import currency_class
-from saldo.functions.text import trimmed_prefix
+from saldo.functions.text import ledger_prefix, trimmed_prefix
 from saldo.operators.common import fail_where, key_text
 
 START, END = "data_actual_date", "data_actual_end_date"
@@ -178,3 +178,43 @@ def version_overlaps(accounts: DataFrame) -> DataFrame:
         "account_rk", F.col("s1").alias("first_start"), F.col("s2").alias("second_start"),
         overlap.alias("overlap_days"),
     )
+
+
+def compact_versions(accounts: DataFrame) -> DataFrame:
+    """The same history in the fewest versions.
+
+    Versions of one account with equal attributes become one where they share
+    a day or follow each other without a gap.  Versions with other attributes
+    stay as they are, even where they overlap.  Empty versions are dropped.
+    """
+    attributes = [c for c in VERSION_COLS if c not in (START, END)]
+    versions = (
+        accounts.select(*VERSION_COLS).dropDuplicates()
+        .withColumn("_last", F.coalesce(F.col(END), F.lit(OPEN_END)))
+        .where(F.col(START) <= F.col("_last"))
+    )
+    w = Window.partitionBy(*attributes).orderBy(START, "_last")
+    reached = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    runs = versions.withColumn("_begins", F.when(F.datediff(START, reached) <= 1, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_begins").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    merged = runs.groupBy(*attributes, "_run").agg(
+        F.min(START).alias(START), F.when(~F.bool_or(F.col(END).isNull()), F.max("_last")).alias(END)
+    )
+    return merged.select(*VERSION_COLS)
+
+
+def ledger_on_day(keys: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ledger account of each (account_rk, on_date) in ``keys`` that has a valid version.
+
+    Only overlaps that ``keys`` meet fail the job: two different versions valid on one of its days.
+    """
+    versions = accounts.select(*VERSION_COLS).dropDuplicates()
+    found = keys.select("account_rk", "on_date").distinct().join(versions, "account_rk").where(valid_on_expr(F.col("on_date")))
+    single = found.groupBy("account_rk", "on_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(ledger_prefix(F.col("account_number"))).alias("ledger_account")
+    )
+    single = fail_where(
+        single, F.col("_n") > 1, F.concat(F.lit("overlapping account versions for "), key_text("account_rk", "on_date"))
+    )
+    return single.drop("_n")
