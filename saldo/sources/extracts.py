@@ -149,6 +149,8 @@ class TargetRule:
     text_limits: dict = field(default_factory=lambda: dict(TEXT_LIMITS))
     target: str | None = None
     iso_dates: bool = False
+    # Columns that the files do not carry.
+    left_out: tuple[str, ...] = ("loaded_at",)
 
     @property
     def target_name(self) -> str:
@@ -157,7 +159,7 @@ class TargetRule:
 
     @property
     def columns(self) -> list[T.StructField]:
-        return [f for f in TABLES[self.table].data_fields if f.name != "loaded_at"]
+        return [f for f in TABLES[self.table].data_fields if f.name not in self.left_out]
 
 
 RULES = {
