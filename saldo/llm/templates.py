@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(class|id|role|hidden|aria-label)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 # Elements that begin a block of text of their own.
 BLOCKS = frozenset(
@@ -37,34 +38,67 @@ BLOCKS = frozenset(
 # Elements that end when a sibling begins.
 CLOSED_BY_SIBLING = frozenset("p li dt dd tr td th".split())
 # Elements and names of classes or ids that hold no part of an article.
-OTHER_TAGS = frozenset("nav aside footer form head button menu dialog".split())
+OTHER_TAGS = frozenset("nav aside footer head button menu dialog".split())
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comentarios consent cookie cookies disqus "
-    "footer header hidden masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related reply "
+    "footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related reply "
     "replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# First words of class names that tell how a page is laid out, not what the element is: "has-sidebar".
+LAYOUT_WORDS = frozenset("has with no without".split())
 MAIN_TAGS = frozenset(("article", "main"))
 
 
+@lru_cache(maxsize=8192)
+def _named(attributes: str) -> tuple[str, bool, bool]:
+    """Class and id as written, whether they or other attributes name something beside an article, and whether the role is ``main``."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(attributes):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    classes = found.get("class", "").lower().split()
+    names = [re.split(r"[^a-z0-9]+", n) for n in (*classes, *(found.get(k, "").lower() for k in ("id", "role", "aria-label")))]
+    other = "hidden" in found or "hidden" in classes or any(n[0] not in LAYOUT_WORDS and not OTHER_NAMES.isdisjoint(n) for n in names)
+    return "".join(f".{found[k]}" for k in ("class", "id") if k in found), other, found.get("role", "").lower() == "main"
+
+
 class _Element:
-    __slots__ = ("tag", "token", "other", "main", "link")
+    __slots__ = ("tag", "token", "parent", "other", "main", "size", "article")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)] if attributes else []
-        words = {w for k, v in names for w in re.split(r"[^a-z0-9]+", v.lower() if k != "hidden" else "hidden")}
+        called, named, role_main = _named(attributes) if attributes else ("", False, False)
         self.tag = tag
-        self.main = tag in MAIN_TAGS or ("role", "main") in names or bool(parent and parent.main)
-        self.other = bool(
-            (parent and parent.other) or tag in OTHER_TAGS or words & OTHER_NAMES or (tag == "header" and not self.main)
-        )
-        called = "".join(f".{v}" for k, v in names if k in ("class", "id"))
+        self.parent = parent
+        self.main = tag in MAIN_TAGS or role_main or bool(parent and parent.main)
+        self.other = named or tag in OTHER_TAGS or tag == "form" or (tag == "header" and not self.main)
+        self.article = (tag in MAIN_TAGS or role_main) and not self.other
+        self.size = 0
         self.token = f"{parent.token if parent else ''}/{tag}{called}"
 
 
+def _set_apart(elements: list[_Element], texts: list[tuple[_Element, str, int]]) -> None:
+    """Settle which elements are beside the article, with all that they hold.
+
+    An element's name alone does not set it apart if it wraps the article: if
+    it holds most of the text that is no link, counted in article elements
+    where the page has any, or an article element itself.  Menus, footers and
+    the like may hold teasers in article elements, so for them only size counts.
+    """
+    marked = any(e.main for e, _, _ in texts)
+    for e, text, linked in texts:
+        if e.main or not marked:
+            e.size += len(text) - linked
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+        e.parent.article |= e.article
+    for e in elements[1:]:
+        wraps = e.size * 2 > elements[0].size or (e.article and e.tag not in OTHER_TAGS)
+        e.other = e.parent.other or (e.other and not wraps)
+
+
 def blocks(page: str) -> list[tuple[_Element, str, int]]:
     """The page's blocks in order: their element, their text with white space as it is, and how many of its characters are links."""
     root = _Element("", "", None)
-    stack, out, text, size, linked, in_link = [root], [], [], 0, 0, False
+    elements, stack, out, text, linked, in_link = [root], [root], [], [], 0, False
 
     def end_block():
         nonlocal text, linked
@@ -103,8 +137,10 @@ def blocks(page: str) -> list[tuple[_Element, str, int]]:
                         break
             elif tag != "hr":
                 stack.append(_Element(tag, m[4], stack[-1]))
+                elements.append(stack[-1])
     add(page[at:])
     end_block()
+    _set_apart(elements, out)
     return out
 
 

@@ -159,3 +159,15 @@ def test_main_text(spark):
     got = {r["page_id"]: r["text"] for r in templates.main_text(frame).collect()}
     assert got == {0: "A & B\n\nOne two three\n\nFour", 1: "", 2: "", 3: "Loose text"} | {4 + i: f"Number {i}.\n\nMore of {i}" for i in range(6)}
     assert templates.main_text(frame.limit(0)).count() == 0
+
+
+def test_wrappers_with_telling_names_keep_their_article():
+    story = "<p>A story of some length.</p><p>It goes on.</p>"
+    wrappers = ['<body class="has-sidebar">{}', '<div class="overflow-hidden">{}</div>', "<form>{}</form>", '<div class="page search">{}</div>']
+    wrappers += ['<div style="overflow:hidden">{}</div>', '<div aria-hidden="false" data-class="ad">{}</div>']
+    for wrapper in wrappers:
+        for inner in (story, f"<article>{story}</article>"):
+            page = wrapper.format(f'<nav><a href="/">Home</a></nav>{inner}<div class="ad">Buy</div><p hidden>No</p>')
+            assert templates.page_text(page) == "A story of some length.\n\nIt goes on.", page
+    cards = "".join(f'<div class="card promo"><article>Part {i}</article></div>' for i in range(3))
+    assert templates.page_text(cards) == "Part 0\n\nPart 1\n\nPart 2"
