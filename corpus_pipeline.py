@@ -22,10 +22,17 @@ def _row_key() -> Column:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; documents without any letter go."""
+    """Set ``lang`` to the language found in the text; documents without any letter go.
+
+    Where no language is found, as when no document names one to learn from, ``lang`` stays as it is.
+    """
     profiles = language_id.learn_profiles(docs, "text", "lang", "doc_id")
-    found = docs.withColumn("lang", language_id.language(F.col("text"), profiles)["lang_pred"])
-    return found.where(F.col("lang") != language_id.UNKNOWN).select(*COLUMNS)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not profiles:
+        return lettered.select(*COLUMNS)
+    found = lettered.withColumn("found", language_id.language(F.col("text"), profiles)["lang_pred"])
+    named = F.when(F.col("found") != language_id.UNKNOWN, F.col("found")).otherwise(F.col("lang"))
+    return found.withColumn("lang", named).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -174,6 +174,12 @@ def test_pipeline_over_odd_documents(spark, odd):
     assert packed.count() > 0
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "Some words", None, "a", 10), (2, "12 !?", None, "a", 5), (3, None, None, "a", 0), (4, "слово", None, "a", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(map(tuple, corpus_pipeline.identify_language(spark, docs, "").collect())) == [rows[0], rows[3]]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     named = corpus_pipeline.identify_language(spark, docs, small)
