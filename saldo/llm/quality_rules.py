@@ -127,8 +127,11 @@ def _gain(bad: float, good: float, bad_before: float, good_before: float) -> flo
     return bad * (math.log2(bad / (bad + good)) - math.log2(bad_before / (bad_before + good_before)))
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition | None:
-    """The threshold with the highest gain on ``rows``, from label counts per statistic and interval."""
+def _best_condition(rows: DataFrame, cuts: dict[str, list[float]], refused: set[tuple[str, bool]]) -> Condition | None:
+    """The threshold with the highest gain on ``rows``, from label counts per statistic and interval.
+
+    Statistics are not tried in the directions (``above``) that are ``refused``.
+    """
     numbers = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("n")) for n in cuts]))
     counts = rows.select("bad", "count", numbers.alias("at")).groupBy("at").agg(F.sum(F.col("bad") * F.col("count")).alias("bad"), F.sum("count").alias("all")).collect()
     best, best_gain = None, 1e-9
@@ -141,7 +144,7 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition
             bad, good = (sum(v[k] for at, v in own.items() if at >= n) for k in (0, 1))
             for above, b, g in ((True, bad, good), (False, all_bad - bad, all_good - good)):
                 gain = _gain(b, g, all_bad, all_good)
-                if gain > best_gain:
+                if gain > best_gain and (name, above) not in refused:
                     best, best_gain = Condition(name, cut, n, above), gain
     return best
 
@@ -158,20 +161,38 @@ def _met_intervals(rule: Rule) -> Column:
     return reduce(lambda a, b: a & b, (c.interval_column() for c in rule), F.lit(True))
 
 
+def _cuts(labelled: DataFrame, cut_points: int) -> dict[str, list[float]]:
+    """Candidate thresholds per statistic, in order.
+
+    They are quantiles over all rows and over the bad rows, so that rare junk
+    has thresholds of its own, and the least value above each common one, such
+    as the first share above 0.
+    """
+    shares = [(i + 1) / (cut_points + 1) for i in range(cut_points)]
+    rows = {"all": lambda n: F.col(n), "bad": lambda n: F.when(F.col("bad") == 1, F.col(n))}
+    found = labelled.agg(*[F.percentile_approx(of(n), shares, 10_000).alias(f"{k}_{n}") for n in FEATURES for k, of in rows.items()]).first()
+    quantiles = {n: [found[f"{k}_{n}"] or [] for k in rows] for n in FEATURES}
+    common = [(n, v) for n, lists in quantiles.items() for v in sorted({v for q in lists for v in q if q.count(v) > 1})]
+    above = labelled.agg(*[F.min(F.when(F.col(n) > v, F.col(n))) for n, v in common]).first() if common else ()
+    cuts = {n: {v for q in lists for v in q} for n, lists in quantiles.items()}
+    for (n, _), v in zip(common, above):
+        cuts[n] |= {v} - {None}
+    return {n: sorted(points) for n, points in cuts.items() if points}
+
+
 def learn_rules(
-    labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3, cut_points: int = 24, min_precision: float = 0.9
+    labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3, cut_points: int = 24, min_precision: float = 0.9, min_seen: int = 3
 ) -> list[Rule]:
     """Learn an ordered list of rules that pick out rows with ``bad`` = 1.
 
     ``labelled`` has the statistics of :data:`FEATURES`, ``doc_id`` and ``bad``
-    (0 or 1).  Candidate thresholds are ``cut_points`` quantiles of each
-    statistic over all labelled rows.  A rule is kept only if at least
-    ``min_precision`` of what it covers in the pruning third is bad.  Without
-    bad labels the list is empty.
+    (0 or 1).  A rule is kept only if at least ``min_precision`` of what it
+    covers in the pruning third is bad, and at least ``min_seen`` rows, since
+    one or two may be bad by chance.  After a refused rule the next best one
+    that begins with another statistic or direction is tried, until none
+    gains anything.  Without bad labels the list is empty.
     """
-    shares = [(i + 1) / (cut_points + 1) for i in range(cut_points)]
-    quantiles = labelled.agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in FEATURES]).first()
-    cuts = {n: sorted(set(quantiles[n])) for n in FEATURES if quantiles[n]}
+    cuts = _cuts(labelled, cut_points)
     if not cuts:
         return []
     # From here on a row is its label and, per statistic, the number of cuts at or below its value.
@@ -183,11 +204,12 @@ def learn_rules(
         "intervals",
     )
     rules: list[Rule] = []
+    refused: set[tuple[str, bool]] = set()
     left = numbered
     while len(rules) < max_rules:
         rule: Rule = ()
         while len(rule) < max_conditions:
-            found = _best_condition(left.where(~F.col("prune") & _met_intervals(rule)), cuts)
+            found = _best_condition(left.where(~F.col("prune") & _met_intervals(rule)), cuts, set() if rule else refused)
             if not found:
                 break
             rule += (found,)
@@ -199,9 +221,11 @@ def learn_rules(
         seen = [n or 0 for n in left.where("prune").agg(*covered).first()]
         bad, total = seen[::2], seen[1::2]
         best = max(range(len(starts)), key=lambda i: ((2 * bad[i] - total[i]) / max(total[i], 1), -i))
-        if not total[best] or bad[best] < min_precision * total[best]:
-            break
+        if total[best] < min_seen or bad[best] < min_precision * total[best]:
+            refused.add((rule[0].feature, rule[0].above))
+            continue
         rules.append(starts[best])
+        refused = set()
         left = left.where(~_met_intervals(starts[best]))
     return rules
 

@@ -50,6 +50,28 @@ def test_quality_rules_learn_from_labels(spark):
     assert rows[400]["base_failed"] and not rows[401]["kept"] and len(rows) == 402
 
 
+def _labelled(spark, rows):
+    """Rows of made-up statistics: those given, all others 0."""
+    names = list(quality_rules.FEATURES)
+    full = [(i, bad, *[float(given.get(n, 0)) for n in names]) for i, (bad, given) in enumerate(rows)]
+    return spark.createDataFrame(full, "doc_id long, bad long, " + ", ".join(f"{n} double" for n in names))
+
+
+def test_quality_rules_find_rare_junk(spark):
+    # One row in 50 is bad, and only they have symbols.
+    frame = _labelled(spark, [(int(i % 50 == 0), {"symbol_share": (i % 50 == 0) * (0.1 + i / 1e5)}) for i in range(3_000)])
+    caught = frame.where(quality_rules.first_rule(quality_rules.learn_rules(frame)).isNotNull())
+    assert caught.where("bad = 1").count() == 60 and caught.count() == 60
+
+
+def test_quality_rules_go_on_after_a_refused_rule(spark):
+    # Many marks go with 70% of the bad rows but are too often good; upper case is always bad.
+    rows = [(int(i % 10 < 7), {"mark_share": 1}) for i in range(600)] + [(1, {"upper_share": 1})] * 60 + [(0, {})] * 1_500
+    frame = _labelled(spark, rows)
+    caught = frame.where(quality_rules.first_rule(quality_rules.learn_rules(frame)).isNotNull())
+    assert caught.count() == 60 and caught.where("upper_share = 1").count() == 60
+
+
 def test_quality_rules_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert [r["kept"] for r in quality_rules.judge(_frame(spark, [_prose(random.Random(2), 50)]), none).collect()] == [True]
