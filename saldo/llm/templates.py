@@ -2,12 +2,13 @@
 
 Every element of a page is a token: its tag, class and id under those of its
 parents.  Tokens of a host that occur equally often on each page have the same
-occurrence vector and form an equivalence class; classes found on at least half
-of the host's pages are its template, nested by the parents in their tokens.
-What stands in the slots between template elements is the pages' own text.
-Slots are judged per host: those for menus, adverts, footers and the like are
-left out, by what they are called, by how much of their text is links, and by
-text that never changes.
+occurrence vector and form an equivalence class.  A class belongs to the host's
+template if it is found on at least half of the pages and its tokens stand in
+one order on all of them, round by round.  Each template element has a slot:
+the text in it that is in no template element further down.  Slots are judged
+per host, and those of menus and notices are left out, by how much of their
+text is links and by text that never changes.  What elements are called is a
+further hint, for adverts above all, whose text changes as an article's does.
 """
 
 from __future__ import annotations
@@ -47,18 +48,20 @@ OTHER_NAMES = frozenset(
 # First words of class names that tell how a page is laid out, not what the element is: "has-sidebar".
 LAYOUT_WORDS = frozenset("has with no without".split())
 MAIN_TAGS = frozenset(("article", "main"))
+# Token of what holds a page's outermost elements.
+ROOT = "/"
 
 
 @lru_cache(maxsize=8192)
 def _named(attributes: str) -> tuple[str, bool, bool]:
-    """Class and id as written, whether they or other attributes name something beside an article, and whether the role is ``main``."""
+    """Class and id without slashes, whether they or other attributes name something beside an article, and whether the role is ``main``."""
     found: dict[str, str] = {}
     for m in _ATTRIBUTE.finditer(attributes):
         found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
     classes = found.get("class", "").lower().split()
     names = [re.split(r"[^a-z0-9]+", n) for n in (*classes, *(found.get(k, "").lower() for k in ("id", "role", "aria-label")))]
     other = "hidden" in found or "hidden" in classes or any(n[0] not in LAYOUT_WORDS and not OTHER_NAMES.isdisjoint(n) for n in names)
-    return "".join(f".{found[k]}" for k in ("class", "id") if k in found), other, found.get("role", "").lower() == "main"
+    return "".join(f".{found[k]}" for k in ("class", "id") if k in found).replace("/", "|"), other, found.get("role", "").lower() == "main"
 
 
 class _Element:
@@ -95,8 +98,11 @@ def _set_apart(elements: list[_Element], texts: list[tuple[_Element, str, int]])
         e.other = e.parent.other or (e.other and not wraps)
 
 
-def blocks(page: str) -> list[tuple[_Element, str, int]]:
-    """The page's blocks in order: their element, their text with white space as it is, and how many of its characters are links."""
+def blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
+    """The page's elements and blocks in order.
+
+    A block is its element, its text with white space as it is, and how many of its characters are links.
+    """
     root = _Element("", "", None)
     elements, stack, out, text, linked, in_link = [root], [root], [], [], 0, False
 
@@ -141,7 +147,7 @@ def blocks(page: str) -> list[tuple[_Element, str, int]]:
     add(page[at:])
     end_block()
     _set_apart(elements, out)
-    return out
+    return elements, out
 
 
 def host_of(url: Column) -> Column:
@@ -149,64 +155,106 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-SLOTS = "page_id {page}, host string, token string, n long, size long, linked long, main boolean, content long"
+SLOTS = "host string, page long, token string, places array<long>, size long, linked long, main boolean, content long"
+
+
+def _hash(text: str) -> int:
+    return xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
 
 
 def page_slots(pages: DataFrame) -> DataFrame:
-    """One row per page and element token with text of its own: how often it occurs, its size, links and content hash."""
+    """One row per page and element token: its places among the page's elements, its own text's size, links and hash.
+
+    ``page`` is a hash of the page's text by element, so copies of a page share it.  Pages without text give no rows.
+    """
 
     def read(batches):
         for batch in batches:
             rows, out = [], []
-            for row, page in enumerate(batch.column(2).to_pylist()):
-                seen: dict[str, list] = {}
-                for element, text, linked in blocks(page or ""):
-                    if not element.other:
-                        seen.setdefault(element.token, [element.main]).append((text, linked))
-                for token, (main, *parts) in seen.items():
-                    text = "".join(t for t, _ in parts)
-                    content = xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
-                    rows.append(row)
-                    out.append((token, len(parts), len(text), sum(n for _, n in parts), main, content))
-            take = pa.array(rows, pa.int64())
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
+            for row, page in enumerate(batch.column(1).to_pylist()):
+                elements, texts = blocks(page or "")
+                found: dict[str, tuple[bool, list[int], list[str], list[int]]] = {}
+                for place, e in enumerate(elements):
+                    if not e.other:
+                        found.setdefault(e.token, (e.main, [], [], []))[1].append(place)
+                for e, text, linked in texts:
+                    if not e.other and not text.isspace():
+                        found[e.token][2].append(" ".join(text.split()))
+                        found[e.token][3].append(linked)
+                own = {token: "\n".join(parts) for token, (_, _, parts, _) in found.items()}
+                if any(own.values()):
+                    key = _hash("\0".join(f"{token}\0{text}" for token, text in own.items() if text))
+                    rows += [row] * len(found)
+                    out += [(key, t, places, len(own[t]), sum(linked), main, _hash(own[t])) for t, (main, places, _, linked) in found.items()]
+            kinds = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
             columns = [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(take), batch.column(1).take(take), *columns],
-                names=["page_id", "host", "token", "n", "size", "linked", "main", "content"],
+                [batch.column(0).take(pa.array(rows, pa.int64())), *columns],
+                names=["host", "page", "token", "places", "size", "linked", "main", "content"],
             )
 
     short_batches()
-    return pages.mapInArrow(read, SLOTS.format(page=pages.schema["page_id"].dataType.simpleString()))
+    return pages.select("host", "html").mapInArrow(read, SLOTS)
+
+
+def _template(slots: DataFrame, tokens: DataFrame, support: float) -> DataFrame:
+    """``host`` and ``template``: the tokens of all classes that are frequent and keep one order.
+
+    Elements lie within each other or apart, so classes nest by the parents in their tokens.
+    """
+    hosts = tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("all_pages"))
+    frequent = tokens.join(hosts, "host").where(F.col("pages") >= F.col("all_pages") * support).select("host", "token", "vector")
+    member = F.struct(F.element_at("places", 1).alias("first"), "token", "places")
+    by_page = slots.join(frequent, ["host", "token"]).groupBy("host", "vector", "page").agg(F.array_sort(F.collect_list(member)).alias("members"))
+    rounds = F.sequence(F.lit(0), F.size(F.col("members")[0]["places"]) - 1)
+    by_round = F.flatten(F.transform(rounds, lambda i: F.transform("members", lambda m: F.get(m["places"], i))))
+    by_page = by_page.select("host", "vector", F.xxhash64("members.token").alias("order"), (by_round == F.array_sort(by_round)).alias("in_rounds"))
+    ordered = by_page.groupBy("host", "vector").agg((F.every("in_rounds") & (F.min("order") == F.max("order"))).alias("ordered"))
+    kept = frequent.join(ordered.where("ordered"), ["host", "vector"])
+    return kept.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def other_slots(pages: DataFrame, support: float = 0.5, most_links: float = 0.5, constant_pages: int = 5) -> DataFrame:
-    """``host`` and ``dropped``: template tokens of the host whose slots hold no article text.
-
-    ``pages`` has ``page_id``, ``host`` and ``html``.  A token's occurrence
-    vector over the host's pages is kept as one number, the combined hashes of
-    page and count, so no vector is ever gathered.  A class belongs to the
-    template if it occurs on at least ``support`` of the host's pages.  Of its
-    slots outside article elements, those are dropped whose text is mostly
-    links, or the same on all of ``constant_pages`` or more pages.
+    """``host``, its ``template`` and ``dropped``: the template tokens whose slots hold no article text.
+
+    ``pages`` has ``host`` and ``html``; copies of a page count once.  A token's
+    occurrence vector over the host's pages is kept as one number, the combined
+    hashes of page and count, so no vector is ever gathered.  A class may belong
+    to the template if it occurs on at least ``support`` of the host's pages.
+    Slots are dropped if their text is mostly links, or the same on all of
+    ``constant_pages`` or more pages; in article elements only if both hold.
     """
-    by_token = page_slots(pages).groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size"),
+    slots = stored(page_slots(pages).dropDuplicates(["host", "page", "token"]), "slots")
+    tokens = slots.groupBy("host", "token").agg(
+        F.bit_xor(F.xxhash64("page", F.size("places"))).alias("vector"), F.count("*").alias("pages"), F.sum("size").alias("size"),
         F.sum("linked").alias("linked"), F.max("main").alias("main"), (F.min("content") == F.max("content")).alias("constant"),
     )
-    slot = F.struct("token", "size", "linked", "main", "constant")
-    classes = by_token.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_list(slot).alias("slots"))
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    template = classes.join(hosts, "host").where(F.col("pages") >= F.col("all_pages") * support).select("host", "pages", F.inline("slots"))
-    other = ~F.col("main") & ((F.col("linked") > F.col("size") * most_links) | (F.col("constant") & (F.col("pages") >= constant_pages)))
-    return template.where(other).groupBy("host").agg(F.collect_set("token").alias("dropped"))
+    template = stored(_template(slots, tokens, support), "template")
+    around = F.filter("template", lambda t: (F.col("token") == t) | F.startswith(F.col("token"), F.concat(t, F.lit("/"))))
+    nearest = F.array_max(F.transform(around, lambda t: F.struct(F.length(t).alias("length"), t.alias("token"))))["token"]
+    by_slot = tokens.join(template, "host").withColumn("slot", nearest).where(F.col("slot").isNotNull() & (F.col("size") > 0))
+    judged = by_slot.groupBy("host", "slot").agg(
+        (F.sum("linked") > F.sum("size") * most_links).alias("links"), F.max("main").alias("main"),
+        F.every(F.col("constant") & (F.col("token") == F.col("slot")) & (F.col("pages") >= constant_pages)).alias("constant"),
+    )
+    other = F.when(F.col("main"), F.col("links") & F.col("constant")).otherwise(F.col("links") | F.col("constant"))
+    return judged.where(other).groupBy("host").agg(F.collect_list("slot").alias("dropped")).join(template, "host")
+
+
+def page_text(page: str, template: frozenset[str] = frozenset(), dropped: frozenset[str] = frozenset()) -> str:
+    """The page's article blocks, joined by blank lines.
+
+    Of what the template leaves, text outside article elements goes if these hold most of it.
+    """
 
+    def in_dropped(e: _Element | None) -> bool:
+        while e and e.token not in template:
+            e = e.parent
+        return bool(e) and e.token in dropped
 
-def page_text(page: str, dropped: frozenset[str] = frozenset()) -> str:
-    """The page's article blocks, joined by blank lines."""
-    kept = [(e, " ".join(t.split())) for e, t, _ in blocks(page) if not e.other and e.token not in dropped]
+    kept = [(e, " ".join(t.split())) for e, t, _ in blocks(page)[1] if not e.other and not (dropped and in_dropped(e))]
     kept = [(e, t) for e, t in kept if t]
-    if any(e.main for e, _ in kept):
+    if sum(len(t) for e, t in kept if e.main) * 2 > sum(len(t) for _, t in kept):
         kept = [(e, t) for e, t in kept if e.main]
     return "\n\n".join(t for _, t in kept)
 
@@ -214,18 +262,19 @@ def page_text(page: str, dropped: frozenset[str] = frozenset()) -> str:
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup: str = "html") -> DataFrame:
     """``page_id``, ``url`` and ``text``: the main text of every row's whole page.
 
-    Pages with an article or main element give that element's text without the
-    parts that belong elsewhere; other pages give all slots that their host's
-    template leaves.  Broken and unclosed markup is read as far as it goes.
+    That is the text in all slots that the host's template leaves, without
+    parts whose names tell that they belong elsewhere.  If article or main
+    elements hold most of it, only their text is given.  Broken and unclosed markup is read as far as it goes.
     NULL and empty pages have an empty text.  Pages without a host are judged
     together.  Repeated rows are kept, extra columns ignored, and an empty
     table gives no rows.
     """
     read = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"), F.col(markup).alias("html"))
-    other = stored(other_slots(read.select("page_id", "host", "html")), "templates")
+    other = stored(other_slots(read), "templates")
 
     @text_udf("string")
-    def extract(htmls: pa.Array, dropped: pa.Array) -> pa.Array:
-        return pa.array([page_text(h or "", frozenset(d or ())) for h, d in zip(htmls.to_pylist(), dropped.to_pylist())], pa.string())
+    def extract(htmls: pa.Array, template: pa.Array, dropped: pa.Array) -> pa.Array:
+        rows = zip(htmls.to_pylist(), template.to_pylist(), dropped.to_pylist())
+        return pa.array([page_text(h or "", frozenset(t or ()), frozenset(d or ())) for h, t, d in rows], pa.string())
 
-    return read.join(other, "host", "left").select("page_id", "url", extract("html", "dropped").alias("text"))
+    return read.join(other, "host", "left").select("page_id", "url", extract("html", "template", "dropped").alias("text"))

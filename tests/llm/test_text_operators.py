@@ -193,3 +193,18 @@ def test_wrappers_with_telling_names_keep_their_article():
             assert templates.page_text(page) == "A story of some length.\n\nIt goes on.", page
     cards = "".join(f'<div class="card promo"><article>Part {i}</article></div>' for i in range(3))
     assert templates.page_text(cards) == "Part 0\n\nPart 1\n\nPart 2"
+
+
+def _texts(spark, pages):
+    frame = spark.createDataFrame([(i, f"http://{h}.example/{i}", page) for i, (h, page) in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in templates.main_text(frame).orderBy("page_id").collect()]
+
+
+def test_template_decides_by_whole_classes(spark):
+    shared = '<article><p>Story {0} is told here.</p><ul><li><a href="/s">Send to a friend</a></li></ul></article>'
+    notice, story = "<div>Same words</div>", "<section>Story {0}</section>"
+    pages = [("a", shared.format(i)) for i in range(6)]
+    # These two elements change places, so they are no template.
+    pages += [("b", (notice + story if i % 2 else story + notice).format(i)) for i in range(6)]
+    swapped = [f"Same words\n\nStory {i}" if i % 2 else f"Story {i}\n\nSame words" for i in range(6)]
+    assert _texts(spark, pages) == [f"Story {i} is told here." for i in range(6)] + swapped
