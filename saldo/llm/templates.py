@@ -214,15 +214,16 @@ def _template(slots: DataFrame, tokens: DataFrame, support: float) -> DataFrame:
     return kept.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
-def other_slots(pages: DataFrame, support: float = 0.5, most_links: float = 0.5, constant_pages: int = 5) -> DataFrame:
+def other_slots(pages: DataFrame, support: float = 0.5, most_links: float = 0.5) -> DataFrame:
     """``host``, its ``template`` and ``dropped``: the template tokens whose slots hold no article text.
 
     ``pages`` has ``host`` and ``html``; copies of a page count once.  A token's
     occurrence vector over the host's pages is kept as one number, the combined
     hashes of page and count, so no vector is ever gathered.  A class may belong
     to the template if it occurs on at least ``support`` of the host's pages.
-    Slots are dropped if their text is mostly links, or the same on all of
-    ``constant_pages`` or more pages; in article elements only if both hold.
+    Slots are dropped if their text is mostly links, or the same on all of two
+    or more pages; in article elements only if both hold.  Where a host has only
+    one page, however many copies of it, no text counts as constant.
     """
     slots = stored(page_slots(pages).dropDuplicates(["host", "page", "token"]), "slots")
     tokens = slots.groupBy("host", "token").agg(
@@ -235,7 +236,7 @@ def other_slots(pages: DataFrame, support: float = 0.5, most_links: float = 0.5,
     by_slot = tokens.join(template, "host").withColumn("slot", nearest).where(F.col("slot").isNotNull() & (F.col("size") > 0))
     judged = by_slot.groupBy("host", "slot").agg(
         (F.sum("linked") > F.sum("size") * most_links).alias("links"), F.max("main").alias("main"),
-        F.every(F.col("constant") & (F.col("token") == F.col("slot")) & (F.col("pages") >= constant_pages)).alias("constant"),
+        F.every(F.col("constant") & (F.col("token") == F.col("slot")) & (F.col("pages") > 1)).alias("constant"),
     )
     other = F.when(F.col("main"), F.col("links") & F.col("constant")).otherwise(F.col("links") | F.col("constant"))
     return judged.where(other).groupBy("host").agg(F.collect_list("slot").alias("dropped")).join(template, "host")

@@ -208,3 +208,9 @@ def test_template_decides_by_whole_classes(spark):
     pages += [("b", (notice + story if i % 2 else story + notice).format(i)) for i in range(6)]
     swapped = [f"Same words\n\nStory {i}" if i % 2 else f"Story {i}\n\nSame words" for i in range(6)]
     assert _texts(spark, pages) == [f"Story {i} is told here." for i in range(6)] + swapped
+
+
+def test_constant_text_is_judged_on_distinct_pages(spark):
+    page = "<div>Story {}</div><section>Same words</section>"
+    copies = [("a", page.format(0))] * 6
+    assert _texts(spark, copies + [("b", page.format(i)) for i in range(2)]) == ["Story 0\n\nSame words"] * 6 + ["Story 0", "Story 1"]
