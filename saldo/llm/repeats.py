@@ -1,11 +1,10 @@
-"""Passages that repeat across documents, by a sparse suffix array.
-
-Only suffixes at content-selected positions are kept: of every 25 neighbouring
-positions, the one whose next 26 words have the smallest hash.  A passage of
-50 words holds such a position wherever it stands, and its copies hold the same
-one.  Sorting suffixes by their first 26 words brings copies together; a suffix
-whose head stands in another document too is then extended to the left and to
-the right, over every 50-word window that holds the head.
+"""Passages that repeat across documents, by hashes of selected stretches.
+
+Of every 25 neighbouring positions, the one whose next 26 words have the
+smallest hash is selected.  A passage of 50 words holds such a position wherever
+it stands, and its copies hold the same one.  Grouping those hashes finds the
+heads that stand in another document too.  Every 50-word window that holds such
+a head is then hashed and grouped in turn, which gives the repeated passages.
 """
 
 from __future__ import annotations
