@@ -15,7 +15,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from saldo.llm.common import SPACE_RUN, bind, stored
@@ -127,13 +127,17 @@ def _gain(bad: float, good: float, bad_before: float, good_before: float) -> flo
     return bad * (math.log2(bad / (bad + good)) - math.log2(bad_before / (bad_before + good_before)))
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]], refused: set[tuple[str, bool]]) -> Condition | None:
-    """The threshold with the highest gain on ``rows``, from label counts per statistic and interval.
+def _label_counts(rows: DataFrame, cuts: dict[str, list[float]]) -> list[Row]:
+    """How many rows, and how many bad ones, lie in each interval of each statistic."""
+    numbers = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("n")) for n in cuts]))
+    return rows.select("bad", "count", numbers.alias("at")).groupBy("at").agg(F.sum(F.col("bad") * F.col("count")).alias("bad"), F.sum("count").alias("all")).collect()
+
+
+def _best_condition(counts: list[Row], cuts: dict[str, list[float]], refused: set[tuple[str, bool]]) -> Condition | None:
+    """The threshold with the highest gain, from label counts per statistic and interval.
 
     Statistics are not tried in the directions (``above``) that are ``refused``.
     """
-    numbers = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("n")) for n in cuts]))
-    counts = rows.select("bad", "count", numbers.alias("at")).groupBy("at").agg(F.sum(F.col("bad") * F.col("count")).alias("bad"), F.sum("count").alias("all")).collect()
     best, best_gain = None, 1e-9
     for name, points in cuts.items():
         own = {r["at"]["n"]: (r["bad"], r["all"] - r["bad"]) for r in counts if r["at"]["feature"] == name}
@@ -206,10 +210,13 @@ def learn_rules(
     rules: list[Rule] = []
     refused: set[tuple[str, bool]] = set()
     left = numbered
+    # Refused rules leave the same rows, so their counts are taken once.
+    first = _label_counts(left.where(~F.col("prune")), cuts)
     while len(rules) < max_rules:
         rule: Rule = ()
         while len(rule) < max_conditions:
-            found = _best_condition(left.where(~F.col("prune") & _met_intervals(rule)), cuts, set() if rule else refused)
+            counts = _label_counts(left.where(~F.col("prune") & _met_intervals(rule)), cuts) if rule else first
+            found = _best_condition(counts, cuts, set() if rule else refused)
             if not found:
                 break
             rule += (found,)
@@ -227,6 +234,7 @@ def learn_rules(
         rules.append(starts[best])
         refused = set()
         left = left.where(~_met_intervals(starts[best]))
+        first = _label_counts(left.where(~F.col("prune")), cuts)
     return rules
 
 
