@@ -13,6 +13,21 @@ from saldo.operators.common import fail_where, key_text
 from saldo.schemas import RATE
 
 
+def _one_rate_a_day(distinct: DataFrame, fault: str) -> DataFrame:
+    """One row per currency_rk and rate_date; two different rates for one key fail the job.
+
+    The keys come back as aggregates.  A condition that a later join puts on
+    them then cannot move below the check, so every rate is checked, not only
+    those of the days that the join uses.
+    """
+    keyed = distinct.groupBy(F.col("currency_rk").alias("_cur"), F.col("rate_date").alias("_day")).agg(
+        F.max("currency_rk").alias("currency_rk"), F.max("rate_date").alias("rate_date"),
+        F.count(F.lit(1)).alias("_n"), F.max("rate").alias("rate"),
+    )
+    keyed = fail_where(keyed, F.col("_n") > 1, F.concat(F.lit(f"{fault} exchange rates for "), key_text("currency_rk", "rate_date")))
+    return keyed.select("currency_rk", "rate_date", "rate")
+
+
 def exact_rate_lookup(rates: DataFrame) -> DataFrame:
     """One rate per (currency_rk, rate_date) from rows that start on that date.
 
@@ -22,14 +37,7 @@ def exact_rate_lookup(rates: DataFrame) -> DataFrame:
     distinct = rates.select(
         "currency_rk", F.col("data_actual_date").alias("rate_date"), F.col("reduced_cource").alias("rate")
     ).dropDuplicates()
-    keyed = distinct.groupBy("currency_rk", "rate_date").agg(
-        F.count(F.lit(1)).alias("n"), F.max("rate").alias("rate")
-    )
-    keyed = fail_where(
-        keyed, F.col("n") > 1,
-        F.concat(F.lit("conflicting exchange rates for "), key_text("currency_rk", "rate_date")),
-    )
-    return keyed.select("currency_rk", "rate_date", "rate")
+    return _one_rate_a_day(distinct, "conflicting")
 
 
 def validity_rate_lookup(rates: DataFrame, lo: str | dt.date, hi: str | dt.date) -> DataFrame:
@@ -54,14 +62,7 @@ def validity_rate_lookup(rates: DataFrame, lo: str | dt.date, hi: str | dt.date)
         )
         .dropDuplicates()
     )
-    keyed = days.groupBy("currency_rk", "rate_date").agg(
-        F.count(F.lit(1)).alias("n"), F.max("rate").alias("rate")
-    )
-    keyed = fail_where(
-        keyed, F.col("n") > 1,
-        F.concat(F.lit("overlapping exchange rates for "), key_text("currency_rk", "rate_date")),
-    )
-    return keyed.select("currency_rk", "rate_date", "rate")
+    return _one_rate_a_day(days, "overlapping")
 
 
 def with_rate(df: DataFrame, lookup: DataFrame, date_col: str, currency_col: str,

@@ -24,6 +24,21 @@ def test_conflicting_rates_fail(spark):
         TO.legacy_turnover(postings, rates, d(2025, 1, 1), d(2025, 1, 31)).collect()
 
 
+def test_conflicting_rates_fail_on_days_that_are_not_used(spark, tmp_path):
+    path = str(tmp_path / "rates")
+    spark.createDataFrame([(day, None, 3, Decimal(rate), "840") for day, rate in
+                           ((d(2024, 12, 31), "49"), (d(2025, 1, 2), "50"), (d(2024, 11, 5), "50"), (d(2024, 11, 5), "51"))],
+                          MD_EXCHANGE_RATE_D).write.parquet(path)
+    rates = spark.read.parquet(path)
+    postings = spark.createDataFrame(POSTING, FT_POSTING_F)
+    snapshot = spark.createDataFrame([(d(2024, 12, 31), 7, 3, Decimal("1"))], FT_BALANCE_F)
+    message = "conflicting exchange rates for currency_rk=3, rate_date=2024-11-05"
+    for result in (B.opening_seed(snapshot, rates, d(2024, 12, 31)), TO.legacy_turnover(postings, rates, d(2025, 1, 1), d(2025, 1, 31)),
+                   TO.two_sided_turnover(postings, rates, d(2025, 1, 1), d(2025, 1, 31))):
+        with pytest.raises(Exception, match=message):
+            result.collect()
+
+
 def test_identical_repeated_rates_count_once(spark):
     rates = spark.createDataFrame([(d(2025, 1, 2), None, 3, Decimal("50"), "840")] * 2, MD_EXCHANGE_RATE_D)
     postings = spark.createDataFrame(POSTING, FT_POSTING_F)
