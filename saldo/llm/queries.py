@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import language_id, mixing, packing, pii, quality_rules, repeats, sharding, simhash, templates
+from saldo.llm import alignment, language_id, mixing, packing, pii, quality_rules, repeats, sharding, simhash, templates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,9 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = templates.main_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizations of every document lie on each other, and how common their linked pairs are."""
+    found = alignment.align(_table(spark, folder, "documents"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
