@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import alignment, language_id, mixing, packing, pii, quality_rules, repeats, sharding, simhash, templates
+from saldo.llm import alignment, language_id, mixing, packing, pii, quality_rules, repeats, sharding, simhash, templates, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +90,11 @@ def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizations of every document lie on each other, and how common their linked pairs are."""
     found = alignment.align(_table(spark, folder, "documents"), digest=True)
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a ten-word passage of a benchmark item."""
+    found = winnowing.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
