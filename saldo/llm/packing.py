@@ -21,79 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.llm.common import short_batches, stored
+from saldo.llm.encoders import ByteEncoder
 
 PIECES = "doc_id {key}, piece int, start long, length long, ids binary, part int, nth long"
-# Counts per task and length are broadcast up to this size; beyond it Spark joins by shuffle.
-BROADCAST_BYTES = 64 << 20
-
-
-class SpaceSplitEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering words already seen.
-
-    For tokenizers that split a text before a space that a visible character
-    follows, as byte-level BPE does.  Words after single spaces are looked up;
-    other white space makes the text go through the splitting pattern.  Up to
-    about twice ``remember`` words are kept, those used last.
-    """
-
-    def __init__(self, path: str, remember: int = 100_000):
-        # A task has one core; other tasks of the executor use the rest.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._remember = remember
-        self._after_space: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        # Byte-level BPE writes the space as this letter.
-        self._starts_with_space[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
-
-    def _ids(self, parts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
-        """Each word with its ids after a space; words without a space inside share one call."""
-        whole = [w for w in words if " " not in w]
-        # The tokenizer's results take many times the room of the ids, so a few are made at a time.
-        for at in range(0, len(whole), 2_000):
-            some = whole[at : at + 2_000]
-            (ids,) = self._ids([" " + " ".join(some)])
-            bounds = [*(4 * np.flatnonzero(self._starts_with_space[ids])).tolist(), 4 * len(ids)]
-            joined = ids.tobytes()
-            yield from zip(some, [joined[a:b] for a, b in zip(bounds, bounds[1:])], strict=True)
-        for word in words:
-            if " " in word:
-                yield word, self._ids([" " + word])[0].tobytes()
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(t) for t in texts]
-        if len(self._after_space) > self._remember:
-            self._older, self._after_space = self._after_space, {}
-        missing = set().union(*[rest for _, rest in split]) - self._after_space.keys()
-        known_before = missing & self._older.keys()
-        self._after_space.update((w, self._older[w]) for w in known_before)
-        self._after_space.update(self._encode_words(list(missing - known_before)))
-        heads = self._ids([head for head, _ in split])
-        known = self._after_space.__getitem__
-        return [head.tobytes() + b"".join(map(known, rest)) for head, (_, rest) in zip(heads, split)]
-
-    @staticmethod
-    def _split(text: str) -> tuple[str, list[str]]:
-        """The text up to the first cut, and what follows the space at each cut."""
-        parts = text.split(" ")
-        if all(parts) and not any(map(str.isspace, {p[0] for p in parts})):
-            return parts[0], parts[1:]
-        cuts = [parts[0]]
-        for part in parts[1:]:
-            # A space before white space or the end stays with the text before it.
-            if part and not part[0].isspace():
-                cuts.append(part)
-            else:
-                cuts[-1] += " " + part
-        return cuts[0], cuts[1:]
 
 
 def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, length: int) -> DataFrame:
@@ -106,15 +36,15 @@ def pieces(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, le
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encode = SpaceSplitEncoder(vocabulary)
+        encode = ByteEncoder(vocabulary)
         task, made = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for part in _slices(batch):
                 out = defaultdict(list)
                 keys, texts = part.column(0), part.column(1).to_pylist()
                 rows = []
-                for row, ids in enumerate(encode([t or "" for t in texts])):
-                    ids += end
+                for row, text in enumerate(texts):
+                    ids = encode(text or "").astype("<u4").tobytes() + end
                     n = len(ids) // 4
                     first = (n - 1) % length + 1
                     bounds = [0, *range(first, n + 1, length)]
@@ -212,9 +142,11 @@ def pack(
     )
     # A piece's rank in its length: those of earlier tasks, then those before it in its own. Token ids stay where they are.
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = by_task.select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    before = F.broadcast(before) if by_task.count() * 32 <= BROADCAST_BYTES else before
-    ranked = cut.join(before, ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
+    before = by_task.select("part", F.struct("length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("n")).alias("before"))
+    before = stored(before.groupBy("part").agg(F.array_sort(F.collect_list("before")).alias("before")).select(
+        "part", F.col("before.length").alias("lengths"), F.col("before.n").alias("befores")), "earlier-pieces")
+    earlier_pieces = F.get("befores", (F.array_position("lengths", F.col("length")) - 1).cast("int"))
+    ranked = cut.join(before, "part").withColumn("rank", earlier_pieces + F.col("nth"))
     place = (F.col("length") == F.col("run_length")) & (F.col("rank") >= F.col("run_rank")) & (F.col("rank") < F.col("run_rank") + F.col("run_pieces"))
     return ranked.join(F.broadcast(runs), place).select(
         "doc_id", "piece", "start", "length", "ids", (F.col("run_sequence") + F.col("rank") - F.col("run_rank")).alias("sequence_id"), "offset"

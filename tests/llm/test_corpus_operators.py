@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from saldo.llm import mixing, packing, sharding, simhash
+from saldo.llm.encoders import ByteEncoder
 
 SCHEMA = "doc_id long, text string, source string, size string, slot string"
 
@@ -120,13 +121,18 @@ def test_plan_fills_sequences():
     assert len(filled) <= 1.01 * sum(n * c for n, c in counts.items()) / 1024 + 1
 
 
-def test_word_wise_token_ids_equal_those_of_whole_texts():
-    encode = packing.SpaceSplitEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), remember=3)
+def test_token_ids_equal_those_of_the_reference_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, whole = ByteEncoder(path), Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
     texts = ["", " ", "  a", "a  b", "a\n b", "a \n b  c", "x 's 'll <|endoftext|> y", "a\x1c b \x1c c", "tab\t x  \t y ",
-             "e\u0301 \u0301 a", "\u0085 b\u00a0 c d\u3000 e", " \u0120 \u0120a b"]
-    whole = encode._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    for _ in range(3):
-        assert [list(memoryview(ids).cast("I")) for text in texts for ids in encode([text])] == [e.ids for e in whole]
+             "e\u0301 \u0301 a", "\u0085 b\u00a0 c d\u3000 e", " \u0120 \u0120a b", "abc" * 50_000, "\n" * 200_000 + "x"]
+    for text in texts:
+        ids = encode(text).tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids
+        assert b"".join(encode.tokens[i] for i in ids) == text.encode()
 
 
 def test_pack_round_trip(spark):
