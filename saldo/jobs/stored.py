@@ -6,6 +6,7 @@ Each run works in a fresh folder under the session's storage root
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from saldo.jobs.defaults import OPENING, QUARTER_REPORT_DATES, RANGE_HI, RANGE_L
 from saldo.operators import turnover as TO
 from saldo.plans import backfill as BF
 from saldo.plans import reporting as RP
+from saldo.plans.by_account import AccountMarts
 from saldo.plans.storage import Warehouse
 from saldo.schemas import TABLES
 from saldo.session import fresh_folder
@@ -42,6 +44,14 @@ FROM legacy_turnover WHERE on_date <> DATE '2025-02-14'
 
 LATE_POSTING_RESTATEMENT_SQL = DAILY_MART_BACKFILL_SQL
 
+BALANCE_RESTATEMENT_BY_ACCOUNT_SQL = f"""
+WITH {LEGACY_MARTS_CTE}, touched AS (
+  SELECT credit_account_rk AS account_rk, MIN(oper_date) AS first_day FROM ft_posting_f
+  WHERE loaded_at >= TIMESTAMP '2025-04-01' AND oper_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' GROUP BY 1)
+SELECT on_date, account_rk, balance_out, balance_out_rub, COALESCE(on_date >= first_day, false)
+FROM legacy_balance LEFT JOIN touched USING (account_rk)
+"""
+
 # The day removed and recomputed by the date-replacement job, and the day
 # advanced by the one-day step.
 REPLACED_DAY = dt.date(2025, 2, 14)
@@ -117,6 +127,16 @@ def late_posting_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return store.balances()
 
 
+def balance_restatement_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Store marts by account from postings loaded before the cutoff, then restate only the accounts that late ones touch."""
+    lg = Ledger.from_folder(spark, folder)
+    late = F.col("loaded_at") >= F.lit(LATE_CUTOFF)
+    marts = AccountMarts(spark, fresh_folder(spark, "by-account"), OPENING, RANGE_HI)
+    marts.backfill(dataclasses.replace(lg, postings=lg.postings.where(~late)))
+    marts.fold_in(lg.postings.where(late), lg.accounts, lg.rates, "late")
+    return marts.balances()
+
+
 def table_declare(spark: SparkSession, folder: str) -> DataFrame:
     """Declare every table twice (idempotent) and list the declared columns from the catalog."""
     wh = Warehouse(spark, fresh_folder(spark, "declare"))

@@ -32,17 +32,12 @@ from saldo.operators.common import fail_where, key_text
 from saldo.operators.fx import exact_rate_lookup, validity_rate_lookup, with_rate
 from saldo.schemas import MONEY
 
-EPOCH = dt.date(1970, 1, 1)
 # Row kinds inside the roll-forward; the sort key is day * 4 + kind, so on one
 # account the seed of day d-1 sits 6 below, the previous calendar row 4 below
 # and the day's turnover 1 below the calendar row of day d.
 SEED, MOVE, DAY = 0, 1, 2
 
 
-def _dn(d: dt.date) -> int:
-    return (d - EPOCH).days
-
-
 def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date, rate_match: str = "exact") -> DataFrame:
     """Opening balance rows for day ``opening`` with the rouble value at that day's rate.
 
@@ -75,7 +70,8 @@ def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date,
 
 def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
                  lo: str | dt.date, hi: str | dt.date,
-                 asset: str = ASSET, liability: str = LIABILITY, with_version: bool = False) -> DataFrame:
+                 asset: str = ASSET, liability: str = LIABILITY, with_version: bool = False,
+                 own_starts: bool = False) -> DataFrame:
     """Balance mart rows for every valid account version and day of lo..hi.
 
     ``seed`` holds balances dated lo - 1 (on_date, account_rk, balance_out,
@@ -85,10 +81,11 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
     two different seed rows for one account, fail the job.  With
     ``with_version`` the attributes of the version valid that day
     (account_number, char_type, currency_rk, currency_code) are appended, so
-    callers need no second join with the calendar.
+    callers need no second join with the calendar.  With ``own_starts`` each
+    account has its seed on the day before its own first day, and neither
+    versions nor turnover before that day.
     """
     lo_d, hi_d = to_py_date(lo), to_py_date(hi)
-    lo_n = _dn(lo_d)
     lo_c, hi_c = as_date(lo_d), as_date(hi_d)
     dec = F.lit(None).cast(MONEY)
 
@@ -107,9 +104,9 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
     v_rows = unit(versions.where(v_from <= v_to), DAY, v_from, v_to, F.col("char_type"), vstruct, dec, dec)
 
     null_v = F.lit(None).cast(v_rows.schema["vid"].dataType)
-    seed_day = F.lit(lo_n - 1)
+    seed_day = day_number(F.col("on_date"))
     s_rows = unit(
-        seed.where(F.col("on_date") == F.date_sub(lo_c, 1)), SEED, seed_day, seed_day,
+        seed if own_starts else seed.where(F.col("on_date") == F.date_sub(lo_c, 1)), SEED, seed_day, seed_day,
         F.lit(None).cast("string"), null_v, F.col("balance_out"), F.col("balance_out_rub"),
     )
     t = turnover.where(F.col("on_date").between(lo_c, hi_c))
@@ -162,14 +159,13 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
     sign = side_sign(F.col("side"), asset, liability)
     zero = F.lit(0).cast(MONEY)
     start = F.col("prev_state").isNull() | (F.col("prev_state") == 1)
-    at_lo = F.col("dn") == lo_n
     running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = cal.select(
         "account_rk", "dn", "key", "side", "vid",
         F.coalesce(sign * F.coalesce(F.col("net"), zero), zero).cast(MONEY).alias("c"),
         F.coalesce(sign * F.coalesce(F.col("net_rub"), zero), zero).cast(MONEY).alias("c_rub"),
-        F.when(start, F.when(at_lo, F.coalesce(F.col("seed_a"), zero)).otherwise(zero)).alias("base"),
-        F.when(start, F.when(at_lo, F.coalesce(F.col("seed_b"), zero)).otherwise(zero)).alias("base_rub"),
+        F.when(start, F.coalesce(F.col("seed_a"), zero)).alias("base"),
+        F.when(start, F.coalesce(F.col("seed_b"), zero)).alias("base_rub"),
     )
     sums = steps.select(
         "*",

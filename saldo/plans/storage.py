@@ -93,10 +93,11 @@ class Warehouse:
 
         The load's partition is emptied first and then written, so a repeated
         load, or a rerun after a failure between the two steps, ends with
-        exactly one copy of its rows.
+        exactly one copy of its rows.  Marts are partitioned by their dates
+        instead, so there the rows are only added.
         """
         spec = TABLES[table]
-        if self.exists(table):
+        if LOAD_ID in spec.partition_by and self.exists(table):
             self._clear(table, [(load_id,)])
         rows = _conform(df.withColumn(LOAD_ID, F.lit(load_id)), spec)
         rows.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(table))

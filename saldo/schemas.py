@@ -98,6 +98,14 @@ DM_ACCOUNT_BALANCE_F = T.StructType([
     _f("balance_out_rub", MONEY),
 ])
 
+# The same marts kept by account: each row says which load wrote it.
+TURNOVER_BY_ACCOUNT = T.StructType([*TURNOVER_DELTA.fields, _f("account_part", T.IntegerType(), False)])
+BALANCE_BY_ACCOUNT = T.StructType([
+    *DM_ACCOUNT_BALANCE_F.fields,
+    _f("change_id", T.StringType(), False),
+    _f("account_part", T.IntegerType(), False),
+])
+
 F101_MEASURES = [
     f"{family}_{bucket}"
     for family in ("balance_in", "turn_deb", "turn_cre", "balance_out")
@@ -196,6 +204,8 @@ TABLES = {
     "dm_account_turnover_f": TableSpec("dm", "dm_account_turnover_f", DM_ACCOUNT_TURNOVER_F, ("on_date",)),
     "dm_account_balance_f": TableSpec("dm", "dm_account_balance_f", DM_ACCOUNT_BALANCE_F, ("on_date",)),
     "dm_turnover_delta": TableSpec("dm", "dm_turnover_delta", TURNOVER_DELTA, ("on_date", "change_id")),
+    "dm_turnover_by_account": TableSpec("dm", "dm_turnover_by_account", TURNOVER_BY_ACCOUNT, ("account_part", "change_id")),
+    "dm_balance_by_account": TableSpec("dm", "dm_balance_by_account", BALANCE_BY_ACCOUNT, ("account_part",)),
     "dm_f101_round_f": TableSpec("dm", "dm_f101_round_f", DM_F101_ROUND_F, ("from_date", "to_date")),
     "dm_f101_round_f_v2": TableSpec("dm", "dm_f101_round_f_v2", _by_load(DM_F101_ROUND_F), (LOAD_ID,)),
     "load_logs": TableSpec("logs", "load_logs", _by_load(LOAD_LOGS), (LOAD_ID,)),

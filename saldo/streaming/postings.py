@@ -6,23 +6,25 @@ again (as Structured Streaming does when it replays a batch after a restart)
 replaces its earlier changes, so every posting counts exactly once.  The
 turnover mart rows of the days a batch touched are then re-added up from all
 changes of those days, of which backfilled turnover is the first, so late
-postings update days already written.  Optionally the balance mart is restated
-from the earliest touched day to the end of the range, seeded from the stored
-balances of the day before.
+postings update days already written.
+
+Balances are kept in marts by account.  A micro-batch restates only the accounts
+that it credits, each from its own earliest day on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.dates import to_py_date
-from saldo.operators import balances as B
 from saldo.operators import turnover as TO
-from saldo.plans.backfill import MartStore, days_between, restate_balances
+from saldo.plans.backfill import MartStore
+from saldo.plans.by_account import AccountMarts
 from saldo.session import stored
 from saldo.streaming import batch_name
 
@@ -34,46 +36,39 @@ def _changes(store: MartStore, dates: list[dt.date]) -> DataFrame:
         F.sum("debet_amount").alias("debet_amount"), F.sum("debet_amount_rub").alias("debet_amount_rub"))
 
 
-def initialise_balances(store: MartStore, accounts: DataFrame, seed: DataFrame, opening: dt.date,
-                        hi: dt.date) -> None:
-    """Store the seed and balances as if no posting had arrived yet."""
-    lo = opening + dt.timedelta(days=1)
-    store.write_balances(seed, opening, opening)
-    empty = store.turnover().limit(0)
-    bal = B.roll_forward(accounts, store.balances().where(F.col("on_date") == F.lit(opening)), empty, lo, hi)
-    store.write_balances(bal, lo, hi)
-
-
 def apply_postings(store: MartStore, postings: DataFrame, rates: DataFrame, name: str, lo, hi,
-                   debit_to: str = "credit_account", accounts: DataFrame | None = None) -> None:
+                   debit_to: str = "credit_account") -> None:
     """Fold a batch of postings into the stored marts; a batch of the same name is replaced, not added."""
     lo_d, hi_d = to_py_date(lo), to_py_date(hi)
     changes = stored(TO.account_turnover(postings, rates, lo_d, hi_d, debit_to=debit_to), "turnover-changes")
     dates = sorted(r[0] for r in changes.select("on_date").distinct().collect())
     if not dates:
         return
-    if accounts is not None:
-        store.withdraw(days_between(dates[0], hi_d))
     store.wh.replace_slices("dm_turnover_delta", changes.withColumn("change_id", F.lit(name)), [(d, name) for d in dates])
     store.wh.replace_slices("dm_account_turnover_f", _changes(store, dates), [(d,) for d in dates])
-    if accounts is not None:
-        restate_balances(store, accounts, dates[0], hi_d)
-        store.mark_done(days_between(dates[0], hi_d))
 
 
-def run_turnover_stream(postings: DataFrame, store: MartStore, rates: DataFrame, checkpoint: str, lo, hi,
-                        accounts: DataFrame | None = None) -> StreamingQuery:
-    """Process every posting available in the streaming source, then stop.
+def _run(postings: DataFrame, checkpoint: str, fold_in: Callable[[DataFrame, str], object]) -> StreamingQuery:
+    """Hand each micro-batch with its name to ``fold_in`` until every posting available is processed.
 
-    ``postings`` is a streaming DataFrame (for example a file source over a
-    landing folder).  The checkpoint keeps the progress, so a later call
-    with the same checkpoint resumes after the last committed batch.
+    The checkpoint keeps the progress, so a later call with the same checkpoint
+    resumes after the last committed batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_postings(store, batch, rates, batch_name(store.spark, checkpoint, batch_id), lo, hi, accounts=accounts)
+        fold_in(batch, batch_name(postings.sparkSession, checkpoint, batch_id))
 
     q = (postings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return q
+
+
+def run_turnover_stream(postings: DataFrame, store: MartStore, rates: DataFrame, checkpoint: str, lo, hi) -> StreamingQuery:
+    """Keep the turnover mart current from a streaming DataFrame of postings, such as a file source over a landing folder."""
+    return _run(postings, checkpoint, lambda batch, name: apply_postings(store, batch, rates, name, lo, hi))
+
+
+def run_balance_stream(postings: DataFrame, marts: AccountMarts, accounts: DataFrame, rates: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Keep backfilled turnover and balances by account current from a streaming DataFrame of postings."""
+    return _run(postings, checkpoint, lambda batch, name: marts.fold_in(batch, accounts, rates, name))

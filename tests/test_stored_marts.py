@@ -1,11 +1,13 @@
 """Stored marts over stops, reruns and streams, on a few made-up postings."""
 
 import datetime as dt
+import pathlib
 from decimal import Decimal
 
 import pytest
 
 from saldo.plans import backfill as BF
+from saldo.plans.by_account import AccountMarts
 from saldo.schemas import FT_BALANCE_F, FT_POSTING_F, MD_ACCOUNT_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S
 from saldo.session import fresh_folder
 from saldo.sources.tables import Ledger
@@ -44,22 +46,46 @@ def _turnover(store, day):
     return [int(r["credit_amount"]) for r in rows]
 
 
-def _stream(spark, store, lg, postings, checkpoint):
+def _source(spark, postings):
     landing = fresh_folder(spark, "test-landing")
     spark.createDataFrame(postings, FT_POSTING_F).write.parquet(landing)
-    source = spark.readStream.schema(FT_POSTING_F).parquet(landing)
-    SP.run_turnover_stream(source, store, lg.rates, checkpoint, FIRST, LAST, accounts=lg.accounts)
+    return spark.readStream.schema(FT_POSTING_F).parquet(landing)
 
 
 def test_two_streams_add_to_a_backfilled_mart(spark):
     store, lg = _store(spark), _ledger(spark, [_posting(2, 10)])
     BF.backfill(store, lg, OPENING, LAST)
-    _stream(spark, store, lg, [_posting(2, 7)], fresh_folder(spark, "test-checkpoint"))
-    assert _turnover(store, 2) == [17]
+    marts = AccountMarts(spark, fresh_folder(spark, "test-by-account"), OPENING, LAST, parts=3)
+    marts.backfill(lg)
     # A second stream starts again at batch 0 and must not replace the first one's rows.
-    _stream(spark, store, lg, [_posting(2, 5)], fresh_folder(spark, "test-checkpoint"))
-    assert _turnover(store, 2) == [22]
-    assert _balances(store) == {1: 100, 2: 122, 3: 122, 4: 122, 5: 122, 6: 122}
+    for amount, total in ((7, 17), (5, 22)):
+        SP.run_turnover_stream(_source(spark, [_posting(2, amount)]), store, lg.rates, fresh_folder(spark, "test-checkpoint"), FIRST, LAST)
+        SP.run_balance_stream(_source(spark, [_posting(2, amount)]), marts, lg.accounts, lg.rates, fresh_folder(spark, "test-checkpoint"))
+        assert _turnover(store, 2) == [total]
+        assert _balances(marts) == {1: 100, 2: 100 + total, 3: 100 + total, 4: 100 + total, 5: 100 + total, 6: 100 + total}
+
+
+def _files(marts, table):
+    return {p.parent.name + p.name: p.stat().st_mtime_ns for p in pathlib.Path(marts.wh.path(table).removeprefix("file:")).rglob("*.parquet")}
+
+
+def test_late_postings_leave_other_accounts_files_alone(spark, monkeypatch):
+    lg = _ledger(spark, [_posting(2, 10), _posting(5, 1)])
+    marts = AccountMarts(spark, fresh_folder(spark, "test-by-account"), OPENING, LAST, parts=16)
+    marts.backfill(lg)
+    before, late = _files(marts, "dm_balance_by_account"), spark.createDataFrame([_posting(4, 3), _posting(9, 3)], FT_POSTING_F)
+    # Account 7 is credited, account 8 is not; a second try of the same load changes nothing.
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("saldo.plans.by_account.B.roll_forward", lambda *_, **__: (_ for _ in ()).throw(Stop))
+        marts.fold_in(late, lg.accounts, lg.rates, "late")
+    for _ in range(2):
+        (part,) = marts.fold_in(late, lg.accounts, lg.rates, "late")
+    after = _files(marts, "dm_balance_by_account")
+    other = {k: v for k, v in before.items() if not k.startswith(f"account_part={part}part")}
+    assert other and other == {k: v for k, v in after.items() if not k.startswith(f"account_part={part}part")} and before != after
+    assert _balances(marts) == {1: 100, 2: 110, 3: 110, 4: 113, 5: 114, 6: 114}
+    assert {r["on_date"].day for r in marts.balances().where("restated").collect()} == {4, 5, 6}
+    assert marts.fold_in(late.limit(0), lg.accounts, lg.rates, "none") == []
 
 
 def test_replayed_batch_counts_once(spark):
