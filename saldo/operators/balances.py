@@ -38,15 +38,8 @@ from saldo.schemas import MONEY
 SEED, MOVE, DAY = 0, 1, 2
 
 
-def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date, rate_match: str = "exact") -> DataFrame:
-    """Opening balance rows for day ``opening`` with the rouble value at that day's rate.
-
-    Every snapshot row dated ``opening`` gives one row; the account dimension
-    is not consulted.  Identical repeated rows count once; two different rows
-    for one account fail the job.  Columns: on_date, account_rk, balance_out,
-    balance_out_rub (DECIMAL(38,6)).  ``rate_match='validity'`` values the
-    snapshot at the rate in force that day instead of one starting on it.
-    """
+def opening_snapshot(balances: DataFrame, opening: str | dt.date) -> DataFrame:
+    """Snapshot rows dated ``opening``; repeated ones count once, and two different ones for an account fail the job."""
     o = as_date(opening)
     snap = (
         balances.where(F.col("on_date") == o)
@@ -55,10 +48,22 @@ def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date,
         .dropDuplicates()
     )
     snap = snap.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("account_rk")))
-    snap = fail_where(
+    return fail_where(
         snap, F.col("_n") > 1,
         F.concat(F.lit("conflicting opening balances for "), key_text("account_rk")),
     )
+
+
+def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date, rate_match: str = "exact") -> DataFrame:
+    """Opening balance rows for day ``opening`` with the rouble value at that day's rate.
+
+    Every snapshot row dated ``opening`` gives one row; the account dimension
+    is not consulted.  Identical repeated rows count once; two different rows
+    for one account fail the job.  Columns: on_date, account_rk, balance_out,
+    balance_out_rub (DECIMAL(38,6)).  ``rate_match='validity'`` values the
+    snapshot at the rate in force that day instead of one starting on it.
+    """
+    snap = opening_snapshot(balances, opening)
     lookup = validity_rate_lookup(rates, opening, opening) if rate_match == "validity" else exact_rate_lookup(rates)
     rated = with_rate(snap, lookup, "on_date", "currency_rk")
     return rated.select(
