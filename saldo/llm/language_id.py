@@ -91,8 +91,12 @@ def learn_profiles(
     per language.  Texts count alike whatever their length.
     """
     known = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(key).alias("mark"))
-    share = known.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count("*")).alias("share"))
-    chosen = known.join(share, "lang").where(F.pmod("mark", F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
+    counts = known.groupBy("lang").count().collect()
+    if not counts:
+        return {}
+    # Texts are chosen where they are read, so only the few chosen ones are dealt out.
+    limits = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], 1_000_000 * rows_per_language / r["count"])])
+    chosen = known.where(F.pmod("mark", F.lit(1_000_000)) < limits[F.col("lang")]).repartition("mark").select("lang", "text")
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(dimensions, np.int64))
