@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from saldo.llm.common import bind, stored
 
 WINDOW_WORDS = 10
+# Benchmark hashes sent to every task at once, about 50 MB.  More of them take more passes over the documents.
+BLOCK_HASHES = 1_000_000
 # Words are digits, letters a to z and everything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-/:-`{-\x7F]+"
 # Characters beyond ASCII that have a lower-case form, or are too new for the pattern search to know.
@@ -80,6 +82,17 @@ def _starts(first: Column, after: Column) -> Column:
     return F.sequence(first.cast("int"), (after - 1).cast("int"))
 
 
+def _extended(read: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows of documents that wanted hashes stand for: row, first, window and passage.
+
+    The hashes come to the documents, whose words are then at hand and need not be shuffled.
+    """
+    # The plain ``inline`` would first test for empty arrays, and compute them twice for that.
+    met = read.select("row", "words", F.inline_outer("chosen")).join(F.broadcast(wanted), ["window", "hash"])
+    windows = met.select("row", "words", "window", F.explode(_starts(F.col("first"), F.col("next"))).alias("first"))
+    return windows.select("row", "first", "window", _window_text(F.col("words"), F.col("first"), F.col("window")).alias("passage"))
+
+
 def _covered(spans: Column) -> Column:
     """Number of words inside any of the spans, which ascend by their first word."""
     start = F.struct(F.lit(0).alias("reach"), F.lit(0).cast("long").alias("words"))
@@ -125,20 +138,15 @@ def contamination(
     passages = stored(items.select("item_id", F.explode(passages).alias("passage")).distinct(), "benchmark-passages")
 
     # Rows that are equal in key and text share what is found for them.
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("row"))
-    chosen = bind(_hashed(words(F.col("text"))), lambda hashed: functools.reduce(F.concat, [_chosen(hashed, n) for n in lengths]))
-    met = rows.select("row", F.inline(chosen)).join(wanted, ["window", "hash"]).select("row", F.struct("window", "first", "next").alias("met"))
-    met = stored(met, "meetings").groupBy("row").agg(F.collect_set("met").alias("met"))
-
-    def extended(own: Column) -> Column:
-        windows = F.flatten(F.transform(F.col("met"), lambda m: F.transform(_starts(m["first"], m["next"]), lambda i: F.struct(
-            i.alias("first"), m["window"].alias("window"), _window_text(own, i, m["window"]).alias("passage")))))
-        return F.struct(F.size(own).cast("long").alias("n_words"), F.when(F.col("met").isNotNull(), windows).alias("windows"))
-
-    read = rows.join(met, "row", "left").select("doc_id", bind(words(F.col("text")), extended).alias("read"))
-    read = stored(read.select("doc_id", "read.*", F.monotonically_increasing_id().alias("row_no")), "extended")
-    same = read.select("row_no", F.inline("windows")).join(passages, "passage").groupBy("row_no").agg(
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("row")
+    read = docs.select(row, words(F.col(text)).alias("words"))
+    chosen = bind(_hashed(F.col("words")), lambda hashed: functools.reduce(F.concat, [_chosen(hashed, n) for n in lengths]))
+    read = read.select("row", "words", chosen.alias("chosen"))
+    blocks = -(-wanted.count() // BLOCK_HASHES)
+    met = [_extended(read, wanted.where(F.pmod("hash", F.lit(blocks)) == n)) for n in range(blocks)]
+    same = functools.reduce(DataFrame.unionByName, met).join(passages, "passage").groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("first", "window"))).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items"))
-    found = read.select("row_no", "doc_id", "n_words").join(same, "row_no", "left")
+    counted = docs.select(F.col(key).alias("doc_id"), row, F.size(words(F.col(text))).cast("long").alias("n_words"))
+    found = counted.join(stored(same, "contaminated"), "row", "left")
     spans, item_ids = (F.coalesce(c, F.array().cast(same.schema[c].dataType)) for c in ("spans", "items"))
     return found.select("doc_id", "n_words", _covered(spans).alias("n_hit"), spans.alias("spans"), item_ids.alias("items"))
