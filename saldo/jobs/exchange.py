@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.jobs.defaults import OPENING, QUARTER_REPORT_DATES, REPORT_DATE
+from saldo.jobs.defaults import OPENING, QUARTER_REPORT_DATES, RANGE_HI, REPORT_DATE
 from saldo.plans import backfill as BF
 from saldo.plans import reporting as RP
 from saldo.plans.storage import Warehouse
@@ -14,7 +14,19 @@ from saldo.session import fresh_folder
 from saldo.sources import extracts as E
 from saldo.sources import loader as L
 from saldo.sources import report_io as IO
-from saldo.sources.tables import Ledger, read_table
+from saldo.sources.tables import Ledger, read_table, register_views
+
+ACCOUNTS_IN_CURRENCY_QUERY = """
+SELECT account_rk, data_actual_date, account_number, currency_code FROM md_account_d
+WHERE currency_code = :code AND data_actual_date <= :on_date
+"""
+
+# What the job returns with its default values.
+SQL_QUERY_EXPORT_SQL = """
+SELECT account_rk, data_actual_date, NULLIF(account_number, ''), currency_code FROM md_account_d
+WHERE currency_code = '036' AND data_actual_date <= DATE '2025-03-31'
+"""
+
 
 # ------------------------------------------------------------------------- jobs
 def _stored_quarter_report(spark: SparkSession, folder: str, name: str) -> tuple[BF.MartStore, Ledger]:
@@ -49,6 +61,13 @@ def report_csv_import(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dm_f101_round_f_v2")
 
 
+def sql_query_export(spark: SparkSession, folder: str, code: str = "036", on_date: dt.date = RANGE_HI) -> DataFrame:
+    """Export the accounts in one currency to a CSV file; return the file's records."""
+    register_views(spark, folder)
+    values = {"code": code, "on_date": on_date}
+    return IO.export_query(spark, ACCOUNTS_IN_CURRENCY_QUERY, values, f"{fresh_folder(spark, 'query-export')}/accounts")
+
+
 def staged_ledger(spark: SparkSession, folder: str, wh: Warehouse) -> Ledger:
     """The given tables plus every accepted delivery for the close, appended by the staging and rate loads."""
     wh.declare()

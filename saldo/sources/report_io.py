@@ -1,4 +1,4 @@
-"""Exchanging the Form 101 report: CSV export and import, and JDBC."""
+"""Exchanging reports and query results: CSV export and import, and JDBC."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saldo.plans.storage import Warehouse
 from saldo.schemas import DM_F101_ROUND_F, REPORT_COPY_TABLE
+from saldo.session import stored
 from saldo.sources import extracts as E
 
 REPORT_RULE = E.TargetRule("dm_f101_round_f_v2", (), (), reject_unknown=False, text_limits={},
@@ -39,6 +41,22 @@ def export_csv(df: DataFrame, path: str) -> str:
     return files[0]["path"]
 
 
+def export_query(spark: SparkSession, text: str, args: dict, path: str) -> DataFrame:
+    """Write the result of a reading SQL query as :func:`export_csv` does and return the file's records in the result's types.
+
+    ``args`` are bound to the query's named parameters (``:name``) as values and
+    never become part of its text.  Empty text comes back as NULL.  The result is
+    complete before an earlier file is touched, so a query that fails or lacks a
+    value leaves that file as it was.  Statements that write are refused.
+    """
+    # Only a query can stand in parentheses.
+    result = stored(spark.sql(f"SELECT * FROM ({text.rstrip().rstrip(';')}\n)", args=args), "query-result")
+    written = export_csv(result, path)
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in result.schema])
+    records = spark.read.csv(written, schema=texts, header=True, quote='"', escape='"', multiLine=True, lineSep="\n", mode="FAILFAST")
+    return records.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in result.schema])
+
+
 def csv_file_as_delivery(spark: SparkSession, file_path: str) -> DataFrame:
     """A written CSV file in the shape of a delivery (file_name, target_table, received_at, content)."""
     return spark.read.format("binaryFile").load(file_path).select(
