@@ -1,4 +1,4 @@
-"""Jobs that follow money between accounts: exchange gains and payments in a circle."""
+"""Jobs that follow money between accounts: exchange gains, payments in a circle, payments entered twice."""
 
 from __future__ import annotations
 
@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs.defaults import OPENING, RANGE_HI
 from saldo.operators import lots, rings
-from saldo.sources.tables import Ledger
+from saldo.operators.near_equal import near_equal_pairs
+from saldo.sources.tables import Ledger, read_table
+
+# The same result as SQL.
+NEAR_EQUAL_POSTINGS_SQL = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY oper_date, credit_amount) AS n FROM ft_posting_f WHERE credit_amount > 0)
+SELECT a.debet_account_rk, a.credit_account_rk, a.currency_rk, a.oper_date, b.oper_date, a.credit_amount, b.credit_amount
+FROM p a JOIN p b ON a.debet_account_rk = b.debet_account_rk AND a.credit_account_rk = b.credit_account_rk
+  AND a.currency_rk IS NOT DISTINCT FROM b.currency_rk AND a.n < b.n AND b.oper_date - a.oper_date <= 3
+  AND 100 * abs(a.credit_amount - b.credit_amount) <= greatest(a.credit_amount, b.credit_amount)
+"""
 
 
 def fx_lots_fifo(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +30,8 @@ def payment_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts among which money went round in a circle within a day."""
     lg = Ledger.from_folder(spark, folder)
     return rings.payment_rings(lg.postings, lg.rates)
+
+
+def near_equal_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of postings between the same accounts with nearly the same amount and date."""
+    return near_equal_pairs(read_table(spark, folder, "ft_posting_f"))
