@@ -15,20 +15,17 @@ from __future__ import annotations
 
 import html
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_hexdigest, xxh64_intdigest
 
 from saldo.llm.common import short_batches, stored, text_udf
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|textarea|title|template|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S | re.I,
-)
+_OPENER = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][a-zA-Z0-9:-]*))")
+_END_OR_QUOTE = re.compile("[>\"']")
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 # Elements that begin a block of text of their own.
@@ -36,6 +33,11 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements whose content is no text of the page, whatever it looks like.
+OPAQUE = {
+    tag: re.compile(rf"</{tag}\s*>", re.I)
+    for tag in "script style noscript textarea title template svg iframe select".split()
+}
 # Elements that end when a sibling begins.
 CLOSED_BY_SIBLING = frozenset("p li dt dd tr td th".split())
 # Elements and names of classes or ids that hold no part of an article.
@@ -50,18 +52,75 @@ LAYOUT_WORDS = frozenset("has with no without".split())
 MAIN_TAGS = frozenset(("article", "main"))
 # Token of what holds a page's outermost elements.
 ROOT = "/"
+# Levels of elements within each other.  Deeper ones, which only broken pages have, stand beside each other on the last level.
+LEVELS = 100
+# What was found in attributes lately; pages of a host repeat them.  A plain dictionary travels with the functions that use it.
+_SEEN: dict[str, tuple[str, bool, bool]] = {}
+SEEN_AT_MOST = 8192
+
+
+def _tag_end(page: str, at: int, endless: set[int]) -> int:
+    """Place of the ``>`` outside quotes that ends the tag, or -1.
+
+    ``endless`` remembers quotes after which none comes, so no part of a page is searched again for each broken tag.
+    """
+    quotes = []
+    while m := _END_OR_QUOTE.search(page, at):
+        at = m.start()
+        if m[0] == ">":
+            return at
+        if at in endless:
+            break
+        quotes.append(at)
+        at = page.find(m[0], at + 1) + 1
+        if not at:
+            break
+    endless.update(quotes)
+    return -1
+
+
+def _markup(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, tag and attributes of each piece of markup; comments and opaque elements have no tag.
+
+    Takes time in proportion to the page.  A tag that never ends is text.
+    """
+    at, last, endless = 0, page.rfind(">"), set()
+    while m := _OPENER.search(page, at):
+        start, at = m.span()
+        if m[0] == "<!--":
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, False, "", ""
+            continue
+        end = -1 if at > last else page.find(">", at) if m[2] is None else _tag_end(page, at, endless)
+        if end < 0:
+            continue
+        tag, attributes, at = (m[2] or "").lower(), page[at:end], end + 1
+        if tag in OPAQUE and not m[1]:
+            closed = OPAQUE[tag].search(page, at)
+            tag, at = "", closed.end() if closed else len(page)
+        yield start, at, bool(m[1]), tag, attributes
 
 
-@lru_cache(maxsize=8192)
 def _named(attributes: str) -> tuple[str, bool, bool]:
-    """Class and id without slashes, whether they or other attributes name something beside an article, and whether the role is ``main``."""
+    """What :func:`_read_names` finds, read once for attributes that repeat."""
+    if attributes not in _SEEN:
+        if len(_SEEN) >= SEEN_AT_MOST:
+            _SEEN.clear()
+        _SEEN[attributes] = _read_names(attributes)
+    return _SEEN[attributes]
+
+
+def _read_names(attributes: str) -> tuple[str, bool, bool]:
+    """Hash of class and id, whether they or other attributes name something beside an article, and whether the role is ``main``."""
     found: dict[str, str] = {}
     for m in _ATTRIBUTE.finditer(attributes):
         found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
     classes = found.get("class", "").lower().split()
     names = [re.split(r"[^a-z0-9]+", n) for n in (*classes, *(found.get(k, "").lower() for k in ("id", "role", "aria-label")))]
     other = "hidden" in found or "hidden" in classes or any(n[0] not in LAYOUT_WORDS and not OTHER_NAMES.isdisjoint(n) for n in names)
-    return "".join(f".{found[k]}" for k in ("class", "id") if k in found).replace("/", "|"), other, found.get("role", "").lower() == "main"
+    called = "".join(f".{found[k]}" for k in ("class", "id") if k in found)
+    return called and f".{xxh32_hexdigest(called.encode('utf-8', 'surrogatepass'))}", other, found.get("role", "").lower() == "main"
 
 
 class _Element:
@@ -105,6 +164,7 @@ def blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
     """
     root = _Element("", "", None)
     elements, stack, out, text, linked, in_link = [root], [root], [], [], 0, False
+    tokens: dict[str, str] = {}  # equal tokens are kept once
 
     def end_block():
         nonlocal text, linked
@@ -120,13 +180,9 @@ def blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
             linked += len(raw) * in_link
 
     at = 0
-    for m in _MARKUP.finditer(page):
-        add(page[at : m.start()])
-        at = m.end()
-        closing, tag = m[2], m[3]
-        if tag is None:
-            continue
-        tag = tag.lower()
+    for start, end, closing, tag, attributes in _markup(page):
+        add(page[at:start])
+        at = end
         if tag == "br":
             add("\n")
         elif tag == "a":
@@ -142,8 +198,12 @@ def blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
                         del stack[depth:]
                         break
             elif tag != "hr":
-                stack.append(_Element(tag, m[4], stack[-1]))
-                elements.append(stack[-1])
+                if len(stack) > LEVELS:
+                    stack.pop()
+                e = _Element(tag, attributes, stack[-1])
+                e.token = tokens.setdefault(e.token, e.token)
+                stack.append(e)
+                elements.append(e)
     add(page[at:])
     end_block()
     _set_apart(elements, out)
@@ -265,7 +325,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", markup:
 
     That is the text in all slots that the host's template leaves, without
     parts whose names tell that they belong elsewhere.  If article or main
-    elements hold most of it, only their text is given.  Broken and unclosed markup is read as far as it goes.
+    elements hold most of it, only their text is given.  Broken and unclosed markup
+    is read in time and memory that grow with the page's length; a tag that never
+    ends counts as text.
     NULL and empty pages have an empty text.  Pages without a host are judged
     together.  Repeated rows are kept, extra columns ignored, and an empty
     table gives no rows.

@@ -3,9 +3,13 @@
 import collections
 import random
 import re
+import subprocess
+import sys
+import time
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from saldo.llm import fingerprints, language_id, pii, quality_rules, repeats, templates
@@ -214,3 +218,25 @@ def test_constant_text_is_judged_on_distinct_pages(spark):
     page = "<div>Story {}</div><section>Same words</section>"
     copies = [("a", page.format(0))] * 6
     assert _texts(spark, copies + [("b", page.format(i)) for i in range(2)]) == ["Story 0\n\nSame words"] * 6 + ["Story 0", "Story 1"]
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a "', "<a \"'", "<div>x ", "<div></p>", "<!", "<p =  \"'>"])
+def test_broken_pages_take_linear_time(piece):
+    def seconds(length):
+        page, start = piece * (length // len(piece)), time.process_time()
+        templates.page_text(page)
+        return time.process_time() - start
+
+    # Ten times the length would take a hundred times as long if parts of the page were read again and again.
+    assert seconds(1_000_000) < 30 * max(seconds(100_000), 0.02)
+
+
+def test_text_in_deep_elements_is_kept():
+    page = "".join(f'<div class="level{i}">word{i} ' for i in range(20_000))
+    assert templates.page_text(page).split() == [f"word{i}" for i in range(20_000)]
+
+
+def test_executors_need_no_package(tmp_path):
+    (tmp_path / "function").write_bytes(cloudpickle.dumps(templates.page_text))
+    code = "import pickle; print(pickle.load(open('function', 'rb'))('<p class=\"a\">A story</p>'))"
+    assert subprocess.run([sys.executable, "-I", "-c", code], cwd=tmp_path, capture_output=True, text=True, check=True).stdout == "A story\n"
