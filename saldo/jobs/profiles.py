@@ -1,6 +1,6 @@
 """Approximate profiles of the postings for capacity, limits and skew review.
 
-All three use aggregates that merge map-side (HyperLogLog++ sketches,
+All use aggregates that merge map-side (HyperLogLog++ sketches,
 quantile summaries, partial counts), so a hot account or currency never
 gathers its rows in one task.
 """
@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.jobs.defaults import RANGE_HI, RANGE_LO
+from saldo.operators.counterparties import daily_counterparties, rolling_counterparties
+from saldo.session import stored
 from saldo.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps the
@@ -54,3 +57,12 @@ def hot_account_detect_approx(spark: SparkSession, folder: str) -> DataFrame:
     counts = legs.groupBy("account_rk").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("account_rk", (F.col("n") / F.lit(total_legs)).alias("share")).where(
         F.col("share") >= HOT_SHARE)
+
+
+def counterparties_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct counterparties of every account over the last 30 days, for each day of the quarter.
+
+    Windows are answered from stored daily summaries, so a new day costs only its own postings.
+    """
+    summaries = stored(daily_counterparties(read_table(spark, folder, "ft_posting_f")), "counterparties")
+    return rolling_counterparties(summaries, RANGE_LO, RANGE_HI)

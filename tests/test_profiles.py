@@ -52,3 +52,19 @@ def test_hot_accounts(spark, request, which):
     got = {r.account_rk: r.share for r in P.hot_account_detect_approx(spark, folder).collect()}
     assert {a for a, s in exact.items() if s >= 0.01} <= set(got)
     assert all(exact[a] >= 0.009 and abs(s - exact[a]) <= 0.001 for a, s in got.items())
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_counterparties_of_the_last_days(spark, tables, request):
+    folder = request.getfixturevalue(tables)
+    exact = duckdb_over(folder).execute("""
+        WITH p AS (SELECT oper_date, debet_account_rk AS a, credit_account_rk AS b FROM ft_posting_f WHERE debet_account_rk <> credit_account_rk),
+        sides AS (SELECT oper_date, a, b FROM p UNION ALL SELECT oper_date, b, a FROM p)
+        SELECT CAST(d AS DATE), a, COUNT(*), COUNT(DISTINCT b)
+        FROM range(DATE '2025-01-01', DATE '2025-04-01', INTERVAL 1 DAY) g(d) JOIN sides ON oper_date BETWEEN CAST(d AS DATE) - 29 AND CAST(d AS DATE)
+        GROUP BY 1, 2""").fetchall()
+    rows = P.counterparties_rolling(spark, folder).collect()
+    found = {(r["on_date"], r["account_rk"]): (r["n_postings"], r["approx_counterparties"]) for r in rows}
+    assert len(rows) == len(found) == len(exact) > 0
+    for day, account, n, others in exact:
+        assert found[day, account][0] == n and abs(found[day, account][1] - others) <= 0.05 * others
