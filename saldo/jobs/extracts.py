@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.plans.dimension import update_dimension
 from saldo.plans.storage import Warehouse
 from saldo.session import fresh_folder
 from saldo.sources import extracts as E
@@ -96,3 +97,9 @@ def extract_control_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("debet_amount").cast("decimal(38,2)").alias("debet_total"),
         F.min("oper_date").alias("first_date"), F.max("oper_date").alias("last_date"),
     )
+
+
+def account_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The account dimension after every delivered account extract, those of the month's close included."""
+    files = _files(spark, folder).unionByName(read_table(spark, folder, "close_files"))
+    return update_dimension(_warehouse(spark, "dimension"), read_table(spark, folder, "md_account_d"), files)

@@ -48,6 +48,19 @@ MD_ACCOUNT_D = T.StructType([
     _f("currency_code", T.StringType()),
 ])
 
+# The account dimension kept current from deliveries.  Versions without an end are stored apart, as most reads want only those.
+ACCOUNT_DIMENSION = T.StructType([
+    _f("account_rk", T.LongType(), False),
+    _f("data_actual_date", T.DateType(), False),
+    _f("data_actual_end_date", T.DateType()),
+    _f("account_number", T.StringType()),
+    _f("char_type", T.StringType()),
+    _f("currency_rk", T.LongType()),
+    _f("currency_code", T.StringType()),
+    _f("file_name", T.StringType()),
+    _f("is_open", T.BooleanType(), False),
+])
+
 MD_EXCHANGE_RATE_D = T.StructType([
     _f("data_actual_date", T.DateType(), False),
     _f("data_actual_end_date", T.DateType()),
@@ -199,6 +212,7 @@ TABLES = {
     "ft_posting_f": TableSpec("ds", "ft_posting_f", _by_load(FT_POSTING_F), (LOAD_ID,)),
     "ft_balance_f": TableSpec("ds", "ft_balance_f", _by_load(FT_BALANCE_F), (LOAD_ID,)),
     "md_account_d": TableSpec("ds", "md_account_d", _by_load(MD_ACCOUNT_D), (LOAD_ID,)),
+    "account_dimension": TableSpec("ds", "account_dimension", ACCOUNT_DIMENSION, ("is_open",)),
     "md_exchange_rate_d": TableSpec("ds", "md_exchange_rate_d", _by_load(MD_EXCHANGE_RATE_D), (LOAD_ID,)),
     "md_ledger_account_s": TableSpec("ds", "md_ledger_account_s", _by_load(MD_LEDGER_ACCOUNT_S), (LOAD_ID,)),
     "dm_account_turnover_f": TableSpec("dm", "dm_account_turnover_f", DM_ACCOUNT_TURNOVER_F, ("on_date",)),
