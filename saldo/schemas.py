@@ -104,6 +104,24 @@ TURNOVER_DELTA = T.StructType([
     _f("change_id", T.StringType(), False),
 ])
 
+# Debits by the moment they arrived, and the accounts that exceeded a limit.
+DEBIT_ARRIVALS = T.StructType([
+    _f("on_date", T.DateType(), False),
+    _f("account_rk", T.LongType(), False),
+    _f("loaded_at", T.TimestampType(), False),
+    _f("debet_amount_rub", MONEY),
+    _f("n_postings", T.LongType()),
+    _f("change_id", T.StringType(), False),
+])
+
+LIMIT_ALERTS = T.StructType([
+    _f("on_date", T.DateType(), False),
+    _f("account_rk", T.LongType(), False),
+    _f("alerted_at", T.TimestampType(), False),
+    _f("total_rub", MONEY),
+    _f("n_postings", T.LongType()),
+])
+
 DM_ACCOUNT_BALANCE_F = T.StructType([
     _f("on_date", T.DateType(), False),
     _f("account_rk", T.LongType(), False),
@@ -220,6 +238,8 @@ TABLES = {
     "dm_turnover_delta": TableSpec("dm", "dm_turnover_delta", TURNOVER_DELTA, ("on_date", "change_id")),
     "dm_turnover_by_account": TableSpec("dm", "dm_turnover_by_account", TURNOVER_BY_ACCOUNT, ("account_part", "change_id")),
     "dm_balance_by_account": TableSpec("dm", "dm_balance_by_account", BALANCE_BY_ACCOUNT, ("account_part",)),
+    "dm_debit_arrivals": TableSpec("dm", "dm_debit_arrivals", DEBIT_ARRIVALS, ("on_date", "change_id")),
+    "dm_limit_alerts": TableSpec("dm", "dm_limit_alerts", LIMIT_ALERTS, ("on_date",)),
     "dm_f101_round_f": TableSpec("dm", "dm_f101_round_f", DM_F101_ROUND_F, ("from_date", "to_date")),
     "dm_f101_round_f_v2": TableSpec("dm", "dm_f101_round_f_v2", _by_load(DM_F101_ROUND_F), (LOAD_ID,)),
     "load_logs": TableSpec("logs", "load_logs", _by_load(LOAD_LOGS), (LOAD_ID,)),

@@ -48,7 +48,7 @@ def apply_postings(store: MartStore, postings: DataFrame, rates: DataFrame, name
     store.wh.replace_slices("dm_account_turnover_f", _changes(store, dates), [(d,) for d in dates])
 
 
-def _run(postings: DataFrame, checkpoint: str, fold_in: Callable[[DataFrame, str], object]) -> StreamingQuery:
+def run_in_batches(postings: DataFrame, checkpoint: str, fold_in: Callable[[DataFrame, str], object]) -> StreamingQuery:
     """Hand each micro-batch with its name to ``fold_in`` until every posting available is processed.
 
     The checkpoint keeps the progress, so a later call with the same checkpoint
@@ -66,9 +66,9 @@ def _run(postings: DataFrame, checkpoint: str, fold_in: Callable[[DataFrame, str
 
 def run_turnover_stream(postings: DataFrame, store: MartStore, rates: DataFrame, checkpoint: str, lo, hi) -> StreamingQuery:
     """Keep the turnover mart current from a streaming DataFrame of postings, such as a file source over a landing folder."""
-    return _run(postings, checkpoint, lambda batch, name: apply_postings(store, batch, rates, name, lo, hi))
+    return run_in_batches(postings, checkpoint, lambda batch, name: apply_postings(store, batch, rates, name, lo, hi))
 
 
 def run_balance_stream(postings: DataFrame, marts: AccountMarts, accounts: DataFrame, rates: DataFrame, checkpoint: str) -> StreamingQuery:
     """Keep backfilled turnover and balances by account current from a streaming DataFrame of postings."""
-    return _run(postings, checkpoint, lambda batch, name: marts.fold_in(batch, accounts, rates, name))
+    return run_in_batches(postings, checkpoint, lambda batch, name: marts.fold_in(batch, accounts, rates, name))
