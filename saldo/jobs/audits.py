@@ -14,7 +14,7 @@ from saldo.operators import balances as B
 from saldo.operators import known, lots, rings
 from saldo.operators.near_equal import near_equal_pairs
 from saldo.operators.report import line_postings
-from saldo.operators.turnover import legacy_turnover
+from saldo.operators.turnover import account_turnover
 from saldo.session import stored
 from saldo.sources.tables import Ledger, read_table
 
@@ -75,9 +75,8 @@ def form101_line_postings(spark: SparkSession, folder: str) -> DataFrame:
 def balance_as_known_on(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily balance of the quarter as it was known on each later day."""
     lg = Ledger.from_folder(spark, folder)
-    turnover = legacy_turnover(lg.postings, lg.rates, RANGE_LO, RANGE_HI)
+    postings = known.with_late_arrival(lg.postings)
+    turnover = stored(account_turnover(postings, lg.rates, RANGE_LO, RANGE_HI, debit_to="credit_account", by=["arrived"]), "turnover-by-arrival")
     seed = B.opening_seed(lg.balances, lg.rates, OPENING)
     today = B.roll_forward(lg.accounts, seed, turnover, RANGE_LO, RANGE_HI, with_version=True)
-    today = today.select("on_date", "account_rk", "char_type", *known.AMOUNTS)
-    late = known.late_turnover(lg.postings, lg.rates, RANGE_LO, RANGE_HI)
-    return known.balances_as_known(stored(today, "balances-today"), stored(late, "late-turnover"))
+    return known.balances_as_known(stored(today, "balances-today"), turnover)

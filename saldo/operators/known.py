@@ -13,36 +13,38 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import as_date
 from saldo.functions.money import ASSET, LIABILITY, money, side_sign
-from saldo.operators.fx import exact_rate_lookup, with_rate
 from saldo.schemas import MONEY
 
 AMOUNTS = ("balance_out", "balance_out_rub")
 
 
-def late_turnover(postings: DataFrame, rates: DataFrame, lo: str | dt.date, hi: str | dt.date) -> DataFrame:
-    """Debit minus credit per credited account, business day and later day of arrival.
+def with_late_arrival(postings: DataFrame) -> DataFrame:
+    """The postings with ``arrived``: the day on which a late one arrived, NULL for others.
 
     A day's balance is first known a day later, so postings that arrive by then
     are not late.  A posting without a time of arrival counts as known from the start.
     """
-    arrived = F.to_date("loaded_at")
-    late = postings.where(F.col("oper_date").between(as_date(lo), as_date(hi)) & (arrived > F.date_add("oper_date", 1)))
-    sums = late.groupBy("oper_date", F.col("credit_account_rk").alias("account_rk"), "currency_rk", arrived.alias("arrived")).agg(
-        (F.coalesce(F.sum("debet_amount"), F.lit(0)) - F.coalesce(F.sum("credit_amount"), F.lit(0))).alias("net")
-    )
-    return with_rate(sums, exact_rate_lookup(rates), "oper_date", "currency_rk").groupBy("account_rk", "oper_date", "arrived").agg(
-        money(F.sum("net")).alias("net"), money(F.sum(F.col("net") * F.col("rate"))).alias("net_rub")
-    )
+    day = F.to_date("loaded_at")
+    return postings.withColumn("arrived", F.when(day > F.date_add("oper_date", 1), day))
+
+
+def _late_movements(turnover: DataFrame) -> DataFrame:
+    """Debit minus credit per account, day and later day of arrival."""
 
+    def net(suffix: str):
+        return money(F.coalesce(F.sum(f"debet_amount{suffix}"), F.lit(0)) - F.coalesce(F.sum(f"credit_amount{suffix}"), F.lit(0)))
 
-def balances_as_known(balances: DataFrame, late: DataFrame) -> DataFrame:
+    late = turnover.where(F.col("arrived").isNotNull())
+    return late.groupBy("account_rk", "on_date", "arrived").agg(net("").alias("net"), net("_rub").alias("net_rub"))
+
+
+def balances_as_known(balances: DataFrame, turnover: DataFrame) -> DataFrame:
     """One row per account, day and longest run of days on which the day's balance was known to be the same.
 
-    ``balances`` has today's balances with ``char_type``, and ``late`` is what
-    :func:`late_turnover` gives.  A balance is known from the next day on; the
-    last run has no end.  A late posting changes the days from its own up to the
+    ``balances`` has today's balances with ``char_type``, and ``turnover`` what
+    they were made from, kept apart by ``arrived`` of :func:`with_late_arrival`.
+    A balance is known from the next day on; the last run has no end.  A late posting changes the days from its own up to the
     account's next restart from zero: a day without a valid version or of unknown side.
     Both tables are read twice and should be stored.
     """
@@ -51,9 +53,9 @@ def balances_as_known(balances: DataFrame, late: DataFrame) -> DataFrame:
     carried = signed.where(F.col("sign").isNotNull()).withColumn("run", F.date_sub("on_date", F.row_number().over(by_account)))
     carried = carried.withColumn("run_end", F.max("on_date").over(Window.partitionBy("account_rk", "run")))
 
-    reached = late.join(carried.select("account_rk", F.col("on_date").alias("oper_date"), "sign", "run_end"), ["account_rk", "oper_date"])
+    reached = _late_movements(turnover).join(carried.select("account_rk", "on_date", "sign", "run_end"), ["account_rk", "on_date"])
     # A day whose balance was not known before the posting arrived has no other version.
-    days = F.sequence("oper_date", F.least("run_end", F.date_sub("arrived", 2)))
+    days = F.sequence("on_date", F.least("run_end", F.date_sub("arrived", 2)))
     changes = reached.select("account_rk", F.explode(days).alias("on_date"), F.col("arrived").alias("known_from"),
                              (F.col("sign") * F.col("net")).alias("change"), (F.col("sign") * F.col("net_rub")).alias("change_rub"))
     changes = changes.groupBy("account_rk", "on_date", "known_from").agg(
@@ -73,3 +75,8 @@ def balances_as_known(balances: DataFrame, late: DataFrame) -> DataFrame:
         "on_date", "account_rk", "known_from", F.date_sub(F.lead("known_from").over(in_order), 1).alias("known_to"),
         known("balance_out", "change"), known("balance_out_rub", "change_rub"),
     )
+
+
+def known_on(runs: DataFrame, day: dt.date) -> DataFrame:
+    """The balances as they were known at the end of ``day``."""
+    return runs.where((F.col("known_from") <= F.lit(day)) & (F.col("known_to").isNull() | (F.col("known_to") >= F.lit(day))))

@@ -12,6 +12,7 @@ currency from each map task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +35,12 @@ def _rate_lookup(rates: DataFrame, rate_match: str, lo, hi) -> DataFrame:
     raise ValueError(f"rate_match must be 'exact' or 'validity', not {rate_match!r}")
 
 
-def _posting_legs(postings: DataFrame, debit_to: str) -> DataFrame:
-    """(on_date, account_rk, currency_rk, credit, debit) legs of each posting."""
+def _posting_legs(postings: DataFrame, debit_to: str, by: Sequence[str] = ()) -> DataFrame:
+    """(on_date, account_rk, currency_rk, credit, debit) legs of each posting, and the columns of ``by``."""
     if debit_to == "credit_account":
         return postings.select(
             F.col("oper_date").alias("on_date"), F.col("credit_account_rk").alias("account_rk"),
-            "currency_rk", F.col("credit_amount").alias("cr"), F.col("debet_amount").alias("db"),
+            "currency_rk", F.col("credit_amount").alias("cr"), F.col("debet_amount").alias("db"), *by,
         )
     if debit_to == "debit_account":
         leg = T.StructType([
@@ -53,14 +54,14 @@ def _posting_legs(postings: DataFrame, debit_to: str) -> DataFrame:
             F.struct(F.col("debet_account_rk").alias("account_rk"), null_amt.alias("cr"), F.col("debet_amount").alias("db")),
         ).cast(T.ArrayType(leg))
         return postings.select(
-            F.col("oper_date").alias("on_date"), "currency_rk", F.inline(legs)
-        ).select("on_date", "account_rk", "currency_rk", "cr", "db")
+            F.col("oper_date").alias("on_date"), "currency_rk", *by, F.inline(legs)
+        ).select("on_date", "account_rk", "currency_rk", "cr", "db", *by)
     raise ValueError(f"debit_to must be 'credit_account' or 'debit_account', not {debit_to!r}")
 
 
 def account_turnover(postings: DataFrame, rates: DataFrame, lo: str | dt.date, hi: str | dt.date,
                      debit_to: str = "debit_account", rate_match: str = "exact",
-                     accounts: DataFrame | None = None) -> DataFrame:
+                     accounts: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Daily credit and debit sums per account and currency, in currency and roubles.
 
     ``debit_to='debit_account'`` (default) books each posting's debit leg to its
@@ -71,19 +72,20 @@ def account_turnover(postings: DataFrame, rates: DataFrame, lo: str | dt.date, h
 
     Postings without a ``currency_rk`` column (extracts carry none) take
     each leg's currency from the version of the leg's account valid on the
-    posting date; ``accounts`` must then be given.
+    posting date; ``accounts`` must then be given.  Sums are also kept apart by
+    the columns of ``by``, which then follow the others.
     """
     lo_c, hi_c = as_date(lo), as_date(hi)
     in_range = postings.where(F.col("oper_date").between(lo_c, hi_c))
     if "currency_rk" not in in_range.columns:
         if accounts is None:
             raise ValueError("postings have no currency_rk; pass accounts to take it from the account versions")
-        legs = _posting_legs(in_range.withColumn("currency_rk", F.lit(None).cast("bigint")), debit_to)
+        legs = _posting_legs(in_range.withColumn("currency_rk", F.lit(None).cast("bigint")), debit_to, by)
         legs = version_on_day(legs.drop("currency_rk"), accounts, "account_rk", "on_date", lo, hi, ["currency_rk"]) \
             .withColumnRenamed("_v_currency_rk", "currency_rk")
     else:
-        legs = _posting_legs(in_range, debit_to)
-    sums = legs.groupBy("on_date", "account_rk", "currency_rk").agg(
+        legs = _posting_legs(in_range, debit_to, by)
+    sums = legs.groupBy("on_date", "account_rk", "currency_rk", *by).agg(
         F.sum("cr").alias("cr"), F.sum("db").alias("db")
     )
     rated = with_rate(sums, _rate_lookup(rates, rate_match, lo, hi), "on_date", "currency_rk")
@@ -92,7 +94,7 @@ def account_turnover(postings: DataFrame, rates: DataFrame, lo: str | dt.date, h
         money(F.col("cr")).alias("credit_amount"),
         money(F.col("cr") * F.col("rate")).alias("credit_amount_rub"),
         money(F.col("db")).alias("debet_amount"),
-        money(F.col("db") * F.col("rate")).alias("debet_amount_rub"),
+        money(F.col("db") * F.col("rate")).alias("debet_amount_rub"), *by,
     )
 
 
