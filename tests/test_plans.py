@@ -5,6 +5,7 @@ import inspect
 
 import pytest
 
+from saldo.jobs import marts
 from saldo.operators import balances as B
 from saldo.operators import turnover as TO
 from saldo.sources.tables import Ledger
@@ -54,3 +55,9 @@ def test_turnover_aggregates_before_the_shuffle(spark, small):
     plan = _plan(TO.legacy_turnover(lg.postings, lg.rates, "2025-01-01", "2025-03-31"))
     assert "partial_sum" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_signed_movement_looks_versions_up_without_listing_their_days(spark, small):
+    plan = _plan(marts.signed_daily_movement(spark, small))
+    assert "explode(sequence" not in plan
+    assert "SortMergeJoin [account_rk" in plan
