@@ -6,6 +6,9 @@ own money reaches.  Where both are the same account, the two are in one ring.
 Payments between accounts that learned different things cannot be part of a ring;
 without them the rest starts again, until none are left.  All days go through the
 same steps together, and no account's neighbours are ever gathered.
+
+Most accounts of a day only pay or are only paid.  Their payments are dropped
+first, again and again, so that the steps above go over the few that are left.
 """
 
 from __future__ import annotations
@@ -53,12 +56,26 @@ def _reached(edges: DataFrame) -> DataFrame:
     return known
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """The payments without most of those whose payer was never paid or whose payee never paid that day.
+
+    Each pass lays open others, and the passes end with one that drops less than a tenth.
+    """
+    before, left = None, edges.count()
+    while before is None or left < 0.9 * before:
+        paid, paying = edges.select("on_date", F.col("payee").alias("payer")), edges.select("on_date", F.col("payer").alias("payee"))
+        edges = stored(edges.join(paid.distinct(), ["on_date", "payer"], "left_semi").join(
+            paying.distinct(), ["on_date", "payee"], "left_semi").select("on_date", "payer", "payee"), "ring-edges")
+        before, left = left, edges.count()
+    return edges
+
+
 def ring_members(edges: DataFrame) -> DataFrame:
     """The accounts of all rings: on_date, account and ``ring``, the least account of the ring.
 
     ``edges`` have the columns on_date, payer and payee, no pair twice a day.
     """
-    edges = stored(edges.select("on_date", "payer", "payee"), "ring-edges")
+    edges = _trimmed(edges.select("on_date", "payer", "payee"))
     found = []
     while not edges.isEmpty():
         known = _reached(edges)
@@ -66,7 +83,7 @@ def ring_members(edges: DataFrame) -> DataFrame:
         # What is left can only be a ring among accounts that learned the same two accounts.
         rest = known.where("source <> target").select("on_date", "account", F.struct("source", "target").alias("same"))
         payer, payee = (rest.withColumnRenamed("account", side) for side in ("payer", "payee"))
-        edges = stored(edges.join(payer, ["on_date", "payer"]).join(payee, ["on_date", "payee", "same"]).select("on_date", "payer", "payee"), "ring-edges")
+        edges = _trimmed(stored(edges.join(payer, ["on_date", "payer"]).join(payee, ["on_date", "payee", "same"]).select("on_date", "payer", "payee"), "ring-edges"))
     none = edges.select("on_date", F.col("payer").alias("account"), F.col("payee").alias("ring"))
     return functools.reduce(DataFrame.unionByName, found, none)
 

@@ -5,7 +5,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from saldo.operators.rings import payment_rings, ring_members
+from saldo.operators.rings import _trimmed, payment_rings, ring_members
 from saldo.schemas import FT_POSTING_F, MD_EXCHANGE_RATE_D
 
 DAY = dt.date(2025, 1, 9)
@@ -47,3 +47,10 @@ def test_amounts(spark):
     postings = [(DAY, credit, debit, None if amount is None else Decimal(amount), None, None, None) for debit, credit, amount in rows]
     found = payment_rings(spark.createDataFrame(postings, FT_POSTING_F), spark.createDataFrame([], MD_EXCHANGE_RATE_D))
     assert {tuple(r) for r in found.collect()} == {(DAY, 1, 1, 3, 1, 10), (DAY, 2, 1, 3, 10, 7), (DAY, 3, 1, 3, 7, 1)}
+
+
+def test_payments_that_lead_nowhere_are_dropped_first(spark):
+    ring = [(DAY, n, (n + 1) % 3) for n in range(3)]
+    fan = [(DAY, 10, 100 + n) for n in range(20)] + [(DAY, 200 + n, 11) for n in range(20)]
+    edges = spark.createDataFrame(ring + fan, "on_date date, payer long, payee long")
+    assert sorted(map(tuple, _trimmed(edges).collect())) == sorted(ring)
