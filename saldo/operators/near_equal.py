@@ -1,18 +1,41 @@
 """Pairs of postings between the same accounts with nearly the same amount and date: payments that may have been entered twice.
 
-Dates and amounts are cut into bands at least as wide as the allowed difference,
-so both postings of a pair lie in one band or in neighbouring ones.  A posting
-looks for its partner there only, and the exact limits decide.
+Dates and amounts are cut into bands several times as wide as the allowed
+difference.  A posting looks for its partner in its own band, and in the next one
+only if it lies that near to the border.  The exact limits decide.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ["debet_account_rk", "credit_account_rk", "currency_rk"]
+# Width of a band in allowed differences: wider ones send fewer rows to two bands, narrower ones compare fewer rows.
+BAND = 4
+
+
+def _banded(postings: DataFrame, days: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct posting in every band where a partner may lie (``first``), and in its own band (``second``)."""
+    # The largest allowed distance between logarithms of amounts, with room for rounding.
+    reach = -1.001 * math.log(1 - percent / 100) + 1e-9
+    log = F.ln(F.col("credit_amount").cast("double"))
+
+    def day_band(later: int) -> Column:
+        return F.floor((F.unix_date("oper_date") + later) / (BAND * (days + 1)))
+
+    def amount_band(further: float) -> Column:
+        return F.floor((log + further) / (BAND * reach))
+
+    rows = postings.where(F.col("credit_amount") > 0).groupBy(*KEYS, "oper_date", "credit_amount").agg(F.count(F.lit(1)).alias("n"))
+    posting = F.struct(F.col("oper_date").alias("date"), F.col("credit_amount").alias("amount"))
+    near_days = rows.select(*KEYS, posting.alias("first"), F.col("n").alias("n_first"), F.explode(F.sequence(day_band(0), day_band(days))).alias("day_band"),
+                            F.sequence(amount_band(-reach), amount_band(reach)).alias("amount_bands"))
+    first = near_days.withColumn("amount_band", F.explode("amount_bands")).drop("amount_bands")
+    second = rows.select(*KEYS, posting.alias("second"), F.col("n").alias("n_second"), day_band(0).alias("day_band"), amount_band(0).alias("amount_band"))
+    return first, second
 
 
 def near_equal_pairs(postings: DataFrame, days: int = 3, percent: int = 1) -> DataFrame:
@@ -23,15 +46,8 @@ def near_equal_pairs(postings: DataFrame, days: int = 3, percent: int = 1) -> Da
     their own.  Columns: the keys, first_date, second_date, first_amount,
     second_amount.
     """
-    # Twice the allowed ratio, so that rounding cannot move a partner past the next band.
-    width = -2 * math.log(1 - percent / 100)
-    rows = postings.where(F.col("credit_amount") > 0).groupBy(*KEYS, "oper_date", "credit_amount").agg(F.count(F.lit(1)).alias("n"))
-    rows = rows.select(
-        *KEYS, F.struct(F.col("oper_date").alias("date"), F.col("credit_amount").alias("amount")).alias("p"), "n",
-        F.floor(F.unix_date("oper_date") / (days + 1)).alias("day_band"), F.floor(F.ln(F.col("credit_amount").cast("double")) / width).alias("amount_band"))
-    near = F.array(*[F.struct((F.col("day_band") + d).alias("day_band"), (F.col("amount_band") + a).alias("amount_band")) for d in (0, 1) for a in (-1, 0, 1)])
-    first = rows.select(*KEYS, F.col("p").alias("first"), F.col("n").alias("n_first"), F.inline(near)).alias("a")
-    second = rows.withColumnsRenamed({"p": "second", "n": "n_second"}).alias("b")
+    first, second = _banded(postings, days, percent)
+    first, second = first.alias("a"), second.alias("b")
     same = (F.col("a.day_band") == F.col("b.day_band")) & (F.col("a.amount_band") == F.col("b.amount_band"))
     for k in KEYS:
         same &= F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}"))
