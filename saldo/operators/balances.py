@@ -13,8 +13,9 @@ day the account is not valid never reaches a balance.
 
 ``roll_forward`` evaluates the rule for a whole range at once instead of day
 by day: versions, the opening snapshot and daily turnover are brought
-together with one shuffle by account, the day calendar is generated after
-the shuffle, and the recursion becomes running sums within restart segments.
+together with one shuffle by account, and the recursion becomes running sums
+that start again with each restart.  Only rows that change a balance are sorted
+and summed; the days on which it stays the same are filled in last.
 """
 
 from __future__ import annotations
@@ -27,15 +28,13 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date, day_number, from_day_number, to_py_date
 from saldo.functions.money import ASSET, LIABILITY, money, side_sign
-from saldo.operators.accounts import START, END, checked_versions, valid_on
+from saldo.operators.accounts import checked_versions, valid_on
 from saldo.operators.common import fail_where, key_text
 from saldo.operators.fx import exact_rate_lookup, validity_rate_lookup, with_rate
 from saldo.schemas import MONEY
 
-# Row kinds inside the roll-forward; the sort key is day * 4 + kind, so on one
-# account the seed of day d-1 sits 6 below, the previous calendar row 4 below
-# and the day's turnover 1 below the calendar row of day d.
-SEED, MOVE, DAY = 0, 1, 2
+# Row kinds inside the roll-forward, in their order within a day.
+VERSION, SEED, MOVE = 0, 1, 2
 
 
 def opening_snapshot(balances: DataFrame, opening: str | dt.date) -> DataFrame:
@@ -90,109 +89,61 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
     account has its seed on the day before its own first day, and neither
     versions nor turnover before that day.
     """
-    lo_d, hi_d = to_py_date(lo), to_py_date(hi)
-    lo_c, hi_c = as_date(lo_d), as_date(hi_d)
-    dec = F.lit(None).cast(MONEY)
-
-    def unit(df, kind, d1, d2, side, vid, a, b):
-        return df.select(
-            F.col("account_rk"), F.lit(kind).alias("kind"), d1.alias("d1"), d2.alias("d2"),
-            side.alias("side"), vid.alias("vid"), a.cast(MONEY).alias("a"), b.cast(MONEY).alias("b"),
-        )
-
-    vstruct = F.struct(START, END, "account_number", "char_type", "currency_rk", "currency_code")
-    versions = accounts.where(
-        (F.col(START) <= hi_c) & (F.col(END).isNull() | (F.col(END) >= lo_c))
-    )
-    v_from = day_number(F.greatest(F.col(START), lo_c))
-    v_to = day_number(F.least(F.coalesce(F.col(END), hi_c), hi_c))
-    v_rows = unit(versions.where(v_from <= v_to), DAY, v_from, v_to, F.col("char_type"), vstruct, dec, dec)
-
-    null_v = F.lit(None).cast(v_rows.schema["vid"].dataType)
-    seed_day = day_number(F.col("on_date"))
-    s_rows = unit(
-        seed if own_starts else seed.where(F.col("on_date") == F.date_sub(lo_c, 1)), SEED, seed_day, seed_day,
-        F.lit(None).cast("string"), null_v, F.col("balance_out"), F.col("balance_out_rub"),
-    )
-    t = turnover.where(F.col("on_date").between(lo_c, hi_c))
-    t_day = day_number(F.col("on_date"))
-    z = F.lit(0)
+    lo_c, hi_c = as_date(lo), as_date(hi)
+    z = F.lit(0).cast(MONEY)
+
+    def unit(df: DataFrame, kind: int, day: Column, version: Column, a: Column, b: Column) -> DataFrame:
+        return df.select("account_rk", day_number(day).alias("day"), F.lit(kind).alias("kind"), version.alias("v"),
+                         F.coalesce(a.cast(MONEY), z).alias("a"), F.coalesce(b.cast(MONEY), z).alias("b"))
+
+    # A version goes on with the balance of the one before it if no day lies between them and that one's side is known.
+    earlier = Window.partitionBy("account_rk").orderBy("from_date", "to_date")
+    goes_on = F.lag(F.when(F.col("char_type").isin(asset, liability), F.date_add("to_date", 1))).over(earlier).eqNullSafe(F.col("from_date"))
+    attributes = ["account_number", "char_type", "currency_rk", "currency_code"] if with_version else []
+    versions = checked_versions(accounts, lo, hi).withColumn("v", F.struct(
+        day_number(F.col("from_date")).alias("first"), day_number(F.col("to_date")).alias("last"),
+        side_sign(F.col("char_type"), asset, liability).alias("sign"), (~goes_on).alias("restarts"), *attributes))
+    v_rows = unit(versions, VERSION, F.col("from_date"), F.col("v"), z, z)
+    no_version = F.lit(None).cast(v_rows.schema["v"].dataType)
+
+    amounts = F.struct("balance_out", "balance_out_rub")
+    opening = (seed if own_starts else seed.where(F.col("on_date") == F.date_sub(lo_c, 1))).groupBy("account_rk", "on_date").agg(
+        F.min(amounts).alias("least"), F.max(amounts).alias("most"))
+    opening = fail_where(opening, F.col("least") != F.col("most"),
+                         F.concat(F.lit("conflicting opening balances for "), key_text("account_rk")))
+    s_rows = unit(opening, SEED, F.date_add("on_date", 1), no_version, F.col("most.balance_out"), F.col("most.balance_out_rub"))
     m_rows = unit(
-        t, MOVE, t_day, t_day, F.lit(None).cast("string"), null_v,
+        turnover.where(F.col("on_date").between(lo_c, hi_c)), MOVE, F.col("on_date"), no_version,
         F.coalesce(F.col("debet_amount"), z) - F.coalesce(F.col("credit_amount"), z),
         F.coalesce(F.col("debet_amount_rub"), z) - F.coalesce(F.col("credit_amount_rub"), z),
     )
 
-    # One shuffle by account; the calendar is expanded after it, map-side.
-    units = v_rows.unionByName(s_rows).unionByName(m_rows).repartition("account_rk")
-    days = F.when(F.col("kind") == DAY, F.sequence("d1", "d2")).otherwise(F.array("d1"))
-    rows = units.select("account_rk", "kind", F.explode(days).alias("dn"), "side", "vid", "a", "b")
-    rows = rows.withColumn("key", F.col("dn").cast("long") * 4 + F.col("kind"))
-
-    by_key = Window.partitionBy("account_rk").orderBy("key")
-
-    def frame(lo_off: int, hi_off: int):
-        return by_key.rangeBetween(lo_off, hi_off)
-
-    known = F.col("side").isin(asset, liability)
-    marked = rows.select(
-        "account_rk", "kind", "dn", "key", "side", "vid",
-        F.sum(F.when(F.col("kind") == MOVE, F.col("a"))).over(frame(-1, -1)).alias("net"),
-        F.sum(F.when(F.col("kind") == MOVE, F.col("b"))).over(frame(-1, -1)).alias("net_rub"),
-        F.min(F.when(F.col("kind") == DAY, F.col("vid"))).over(frame(0, 0)).alias("v_lo"),
-        F.max(F.when(F.col("kind") == DAY, F.col("vid"))).over(frame(0, 0)).alias("v_hi"),
-        F.max(F.when(F.col("kind") == DAY, F.when(known, 2).otherwise(1))).over(frame(-4, -4)).alias("prev_state"),
-        F.max(F.when(F.col("kind") == SEED, F.col("a"))).over(frame(-6, -6)).alias("seed_a"),
-        F.max(F.when(F.col("kind") == SEED, F.col("b"))).over(frame(-6, -6)).alias("seed_b"),
-        F.min(F.when(F.col("kind") == SEED, F.struct("a", "b"))).over(frame(-6, -6)).alias("s_lo"),
-        F.max(F.when(F.col("kind") == SEED, F.struct("a", "b"))).over(frame(-6, -6)).alias("s_hi"),
-        F.lag("key").over(by_key).alias("prev_key"),
-    )
-    cal = marked.where((F.col("kind") == DAY) & (F.col("prev_key").isNull() | (F.col("prev_key") != F.col("key"))))
-    # Identical repeated versions (or seed rows) have equal least and greatest
-    # values over the day; different ones do not.
-    cal = fail_where(
-        cal, F.col("v_lo") != F.col("v_hi"),
-        F.concat(F.lit("overlapping account versions for "), key_text("account_rk"), F.lit(" on day "),
-                 from_day_number(F.col("dn")).cast("string")),
-    )
-    cal = fail_where(
-        cal, F.col("s_lo") != F.col("s_hi"),
-        F.concat(F.lit("conflicting opening balances for "), key_text("account_rk")),
-    )
-
-    sign = side_sign(F.col("side"), asset, liability)
-    zero = F.lit(0).cast(MONEY)
-    start = F.col("prev_state").isNull() | (F.col("prev_state") == 1)
-    running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = cal.select(
-        "account_rk", "dn", "key", "side", "vid",
-        F.coalesce(sign * F.coalesce(F.col("net"), zero), zero).cast(MONEY).alias("c"),
-        F.coalesce(sign * F.coalesce(F.col("net_rub"), zero), zero).cast(MONEY).alias("c_rub"),
-        F.when(start, F.coalesce(F.col("seed_a"), zero)).alias("base"),
-        F.when(start, F.coalesce(F.col("seed_b"), zero)).alias("base_rub"),
-    )
-    sums = steps.select(
-        "*",
-        F.sum("c").over(running).alias("cum"),
-        F.sum("c_rub").over(running).alias("cum_rub"),
-    )
-    offs = sums.select(
-        "*",
-        F.last(F.when(F.col("base").isNotNull(), F.col("base") - (F.col("cum") - F.col("c"))), ignorenulls=True)
-        .over(running).alias("off"),
-        F.last(F.when(F.col("base_rub").isNotNull(), F.col("base_rub") - (F.col("cum_rub") - F.col("c_rub"))),
-               ignorenulls=True).over(running).alias("off_rub"),
-    )
-    is_known = sign.isNotNull()
-    extra = [F.col(f"vid.{c}").alias(c) for c in ("account_number", "char_type", "currency_rk", "currency_code")]
-    return offs.select(
-        from_day_number(F.col("dn")).alias("on_date"),
-        "account_rk",
-        money(F.when(is_known, F.col("off") + F.col("cum"))).alias("balance_out"),
-        money(F.when(is_known, F.col("off_rub") + F.col("cum_rub"))).alias("balance_out_rub"),
-        *(extra if with_version else []),
-    )
+    # One shuffle and one sort by account, over the rows that change a balance.
+    rows = v_rows.unionByName(s_rows).unionByName(m_rows).repartition("account_rk")
+    by_day = Window.partitionBy("account_rk").orderBy("day", "kind")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({"v": F.last("v", ignorenulls=True).over(so_far), "next_day": F.lead("day").over(by_day)})
+
+    def counted(amount: str) -> Column:
+        """What the row adds to the balance: nothing on a day without a valid version of a known side."""
+        opens = (F.col("kind") == SEED) & F.col("v.restarts") & (F.col("v.first") == F.col("day"))
+        moves = (F.col("kind") == MOVE) & (F.col("day") <= F.col("v.last"))
+        signed = F.when(F.col("v.sign") == 1, F.col(amount)).when(F.col("v.sign") == -1, -F.col(amount))
+        return F.coalesce(F.when(opens, F.col(amount)).when(moves, signed), z)
+
+    sums = rows.select("account_rk", "day", "kind", "v", "next_day",
+                       F.sum(counted("a")).over(so_far).alias("sum"), F.sum(counted("b")).over(so_far).alias("sum_rub"))
+    restart = F.when((F.col("kind") == VERSION) & F.col("v.restarts"), F.struct("sum", "sum_rub"))
+    held = sums.withColumn("before", F.last(restart, ignorenulls=True).over(so_far))
+    # A balance holds until the day before the account's next row, or until its version ends.
+    until = F.least(F.col("v.last"), F.col("next_day") - 1)
+    is_known = F.col("v.sign").isNotNull()
+    return held.where((F.col("day") <= F.col("v.last")) & (F.col("day") <= until)).select(
+        F.explode(F.sequence("day", until)).alias("day"), "account_rk",
+        money(F.when(is_known, F.col("sum") - F.col("before.sum"))).alias("balance_out"),
+        money(F.when(is_known, F.col("sum_rub") - F.col("before.sum_rub"))).alias("balance_out_rub"),
+        *[F.col(f"v.{c}").alias(c) for c in attributes],
+    ).withColumn("day", from_day_number(F.col("day"))).withColumnRenamed("day", "on_date")
 
 
 def balance_step(accounts: DataFrame, previous: DataFrame, turnover: DataFrame, d: str | dt.date,

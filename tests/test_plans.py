@@ -57,6 +57,15 @@ def test_turnover_aggregates_before_the_shuffle(spark, small):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_days_are_filled_in_after_the_running_sums(spark, small):
+    lg = Ledger.from_folder(spark, small)
+    t = TO.legacy_turnover(lg.postings, lg.rates, "2025-01-01", "2025-03-31")
+    seed = B.opening_seed(lg.balances, lg.rates, "2024-12-31")
+    plan = _plan(B.roll_forward(lg.accounts, seed, t, "2025-01-01", "2025-03-31"))
+    # The topmost of the two comes last.
+    assert 0 <= plan.find("Generate explode") < plan.find("Window [")
+
+
 def test_signed_movement_looks_versions_up_without_listing_their_days(spark, small):
     plan = _plan(marts.signed_daily_movement(spark, small))
     assert "explode(sequence" not in plan
