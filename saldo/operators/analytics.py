@@ -12,7 +12,7 @@ from saldo.functions.dates import as_date
 from saldo.functions.money import ASSET, LIABILITY, is_foreign, money
 from saldo.functions.text import ledger_prefix
 from saldo.operators.accounts import START, END
-from saldo.operators.balances import month_edge_balances
+from saldo.operators.balances import month_edge_balances, rows_of_months
 from saldo.operators.fx import with_rate
 
 
@@ -31,9 +31,7 @@ def accounts_per_month(accounts: DataFrame, months: Iterable[dt.date]) -> DataFr
 
 def monthly_turnover(turnover: DataFrame, months: Iterable[dt.date]) -> DataFrame:
     """Per (month_start, account_rk): sums of the four turnover columns over the month."""
-    months = list(months)
-    t = turnover.withColumn("month_start", F.trunc("on_date", "MM")).where(F.col("month_start").isin(*months))
-    return t.groupBy("month_start", "account_rk").agg(
+    return rows_of_months(turnover, months, "month_start").groupBy("month_start", "account_rk").agg(
         F.sum("debet_amount").alias("db"), F.sum("credit_amount").alias("cr"),
         F.sum("debet_amount_rub").alias("db_rub"), F.sum("credit_amount_rub").alias("cr_rub"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -212,3 +212,19 @@ def month_edge_balances(balances: DataFrame, months: Iterable[dt.date], measures
     rows = rows.where(F.col("month_start").isin(*months) & (F.col("on_date").isin(*last) | (F.col("on_date") < F.col("month_start"))))
     return rows.groupBy("account_rk", "month_start").agg(
         *[F.max(f"{side}_{m}").alias(f"{side}_{m}") for side in ("open", "close") for m in measures])
+
+
+def rows_of_months(rows: DataFrame, months: Iterable[dt.date], name: str) -> DataFrame:
+    """The rows dated in months that start on the given dates, with that start as column ``name``.
+
+    Months in a row are picked as one range of days, and the added column is never
+    NULL.  The planner then sees the rows that a roll-forward over the same range
+    reads, and computes them once for both.
+    """
+    firsts = sorted(set(months))
+    after = [(m + dt.timedelta(days=31)).replace(day=1) for m in firsts]
+    month = F.trunc("on_date", "MM")
+    picked = rows.where(F.col("on_date").between(as_date(firsts[0]), as_date(after[-1] - dt.timedelta(days=1))))
+    if firsts[1:] != after[:-1]:
+        picked = picked.where(month.isin(*firsts))
+    return picked.withColumn(name, F.coalesce(month, F.lit(firsts[0])))
