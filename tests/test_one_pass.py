@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from saldo.jobs import analytics
+from saldo.jobs import analytics, report
 from saldo.operators.balances import rows_of_months
 
 
@@ -17,6 +17,10 @@ def test_statement_reads_postings_once(spark, small):
     assert postings_read(analytics.account_statement_monthly(spark, small)) == 1
 
 
+def test_report_reads_postings_once(spark, small):
+    assert postings_read(report.form101_multi_month(spark, small)) == 1
+
+
 def test_months_with_a_gap(spark):
     days = [dt.date(2025, 1, 31), dt.date(2025, 2, 1), dt.date(2025, 3, 31), dt.date(2025, 4, 1)]
     rows = spark.createDataFrame([(d,) for d in days], "on_date date")
