@@ -30,4 +30,14 @@ def test_matches_equal_a_stack(spark, share):
     frame = spark.createDataFrame(items, "account long, currency long, at timestamp, reversal boolean")
     got = match_reversals(frame, ["account", "currency"])
     assert collections.Counter(map(tuple, got.collect())) == _stack(items)
+    # Some groups, or all, are too busy for one task.
+    for busy in (250, 0):
+        got = match_reversals(frame, ["account", "currency"], busy_items=busy)
+        assert collections.Counter(map(tuple, got.collect())) == _stack(items)
     assert match_reversals(frame.limit(0), ["account"]).count() == 0
+
+
+def test_ordinary_groups_are_shuffled_once(spark):
+    items = spark.range(200).selectExpr("id % 7 AS account", "timestamp_seconds(id) AS at", "id % 3 = 0 AS reversal")
+    plan = match_reversals(items, ["account"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
