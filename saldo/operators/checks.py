@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date
-from saldo.operators.accounts import valid_on_expr
-from saldo.session import stored
+from saldo.operators.accounts import END, START
 
 
 def duplicate_groups(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,30 +61,25 @@ def rate_coverage_gaps(rates: DataFrame, lo: str | dt.date, hi: str | dt.date) -
     )
 
 
-def posting_legs(postings: DataFrame) -> DataFrame:
-    """Each posting row twice: its credit leg and its debit leg, with all posting columns."""
-    legs = F.array(
-        F.struct(F.lit("credit").alias("leg"), F.col("credit_account_rk").alias("account_rk")),
-        F.struct(F.lit("debit").alias("leg"), F.col("debet_account_rk").alias("account_rk")),
-    )
-    return postings.select("*", F.inline(legs))
-
-
 def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Posting legs whose account is unknown ('unknown_account') or not valid that day ('not_valid').
 
-    The distinct (account, day) keys of all legs, aggregated map-side, are
-    matched to the versions valid that day.  The few keys that fail are stored
-    once, and the legs with those keys are then fetched from the postings.
+    Each leg meets the periods of its account once.  A leg takes along only the
+    other leg's account, as its own is the key that it is joined by.
     """
-    legs = posting_legs(postings)
-    versions = accounts.select(F.col("account_rk").alias("_acc"), "data_actual_date", "data_actual_end_date").dropDuplicates()
-    keys = legs.select("account_rk", "oper_date").distinct()
-    bad = keys.join(versions, (F.col("account_rk") == F.col("_acc")) & valid_on_expr(F.col("oper_date")), "left_anti")
-    known = accounts.select("account_rk").distinct().withColumn("_known", F.lit(True))
-    reason = F.when(F.col("_known").isNull(), F.lit("unknown_account")).otherwise(F.lit("not_valid"))
-    bad = stored(bad.join(known, "account_rk", "left").select("account_rk", "oper_date", reason.alias("reason")), "orphan-keys")
-    return legs.join(bad, ["account_rk", "oper_date"]).select(*postings.columns, "leg", "account_rk", "reason")
+    legs = postings.select(
+        *[c for c in postings.columns if c not in ("credit_account_rk", "debet_account_rk")],
+        F.inline(F.array(
+            F.struct(F.lit(True).alias("_credit"), F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("_other")),
+            F.struct(F.lit(False).alias("_credit"), F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("_other")))))
+    periods = accounts.groupBy("account_rk").agg(F.collect_set(F.struct(START, END)).alias("_periods"))
+    valid = F.exists("_periods", lambda p: (p[START] <= F.col("oper_date")) & (p[END].isNull() | (p[END] >= F.col("oper_date"))))
+    own, other = F.col("account_rk"), F.col("_other")
+    return legs.join(periods, "account_rk", "left").where(~F.coalesce(valid, F.lit(False))).withColumns({
+        "credit_account_rk": F.when(F.col("_credit"), own).otherwise(other), "debet_account_rk": F.when(F.col("_credit"), other).otherwise(own),
+        "leg": F.when(F.col("_credit"), F.lit("credit")).otherwise(F.lit("debit")),
+        "reason": F.when(F.col("_periods").isNull(), F.lit("unknown_account")).otherwise(F.lit("not_valid")),
+    }).select(*postings.columns, "leg", "account_rk", "reason")
 
 
 def duplicate_postings(postings: DataFrame) -> DataFrame:
