@@ -73,6 +73,15 @@ def file_records(spark: SparkSession, path: str, rule: E.TargetRule, sep: str, l
     return functools.reduce(DataFrame.unionByName, [of_layout(*x) for x in dict.fromkeys(layouts) if x[0]], none), heads
 
 
+def loaded_records(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of the files marked as loaded.
+
+    The list of files goes to every task, whatever the planner takes it for:
+    a join by file would bring each large file together in one task.
+    """
+    return checked.join(F.broadcast(files.where("loaded")), E.KEY, "left_semi")
+
+
 def load_files(wh: Warehouse, path: str, rule: E.TargetRule, sep: str = ",", line_breaks: bool = True, load_id: str | None = None) -> DataFrame:
     """Append the files under ``path`` to the rule's table; a file with any bad record is left out whole.
 
@@ -92,8 +101,7 @@ def load_files(wh: Warehouse, path: str, rule: E.TargetRule, sep: str = ",", lin
     files = stored(heads.join(counts, E.KEY, "left").select(
         *E.KEY, sound.alias("loaded"), F.when(sound, F.coalesce("n", F.lit(0))).otherwise(0).cast("bigint").alias("row_count")
     ), "loaded-files")
-    good = checked.join(files.where("loaded"), E.KEY, "left_semi")
-    wh.append(rule.table, E.table_rows(good, rule).drop(*E.KEY), run_id)
+    wh.append(rule.table, E.table_rows(loaded_records(checked, files), rule).drop(*E.KEY), run_id)
     wh.append("load_logs", files.where("loaded").select(
         F.expr("uuid()").alias("log_id"), F.lit(rule.table).alias("table_name"), F.lit(start).alias("start_time"),
         F.lit(dt.datetime.now()).alias("end_time"), "row_count"), run_id)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.plans.storage import Warehouse
-from saldo.sources.archive import POSTING_ARCHIVE_RULE, file_records, load_archive, load_files, table_rule
+from saldo.sources.archive import POSTING_ARCHIVE_RULE, file_records, load_archive, load_files, loaded_records, table_rule
 
 HEADER = "CREDIT_ACCOUNT_RK;oper_date;debet_account_rk;credit_amount;loaded_at"
 
@@ -39,6 +39,19 @@ def test_one_bad_record_rejects_its_file_only(spark, tmp_path):
     assert sorted(r["row_count"] for r in wh.read("load_logs").collect()) == [0, 3001]
 
 
+def test_no_task_gathers_a_whole_file(spark):
+    checked = spark.range(10).selectExpr("'made-up.csv' AS file_name", "TIMESTAMP '2025-01-01' AS received_at", "id")
+    files = checked.limit(1).select("file_name", "received_at", F.lit(True).alias("loaded"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loaded = loaded_records(checked, files)
+        assert "SortMergeJoin" not in loaded._jdf.queryExecution().executedPlan().toString()
+        assert loaded.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 ACCOUNTS = "Account_RK,data_actual_date,CHAR_TYPE,account_number,currency_code"
 
 
