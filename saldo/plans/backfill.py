@@ -75,7 +75,8 @@ class MartStore:
             base = turnover.withColumn("change_id", F.lit(BASE_CHANGE))
             self.wh.replace_slices("dm_turnover_delta", base, [(d, BASE_CHANGE) for d in days])
             turnover = self.wh.read("dm_turnover_delta").where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-        self.wh.replace_slices("dm_account_turnover_f", turnover, [(d,) for d in days])
+        # The stored base has its own files for each day.
+        self.wh.replace_slices("dm_account_turnover_f", turnover, [(d,) for d in days], gathered="currency_rk" in turnover.columns)
 
     def write_balances(self, balances: DataFrame, lo: dt.date, hi: dt.date) -> None:
         self.wh.replace_slices("dm_account_balance_f", balances, [(d,) for d in days_between(lo, hi)])

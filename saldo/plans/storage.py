@@ -102,11 +102,13 @@ class Warehouse:
         rows = _conform(df.withColumn(LOAD_ID, F.lit(load_id)), spec)
         rows.write.mode("append").partitionBy(*spec.partition_by).parquet(self.path(table))
 
-    def replace_slices(self, table: str, df: DataFrame, slices: Sequence[tuple]) -> None:
+    def replace_slices(self, table: str, df: DataFrame, slices: Sequence[tuple], gathered: bool = False) -> None:
         """Replace the partitions named in ``slices`` by the rows of ``df``.
 
         ``slices`` are tuples of partition values.  Rows of ``df`` outside
-        them are refused; requested slices with no rows end up empty.
+        them are refused; requested slices with no rows end up empty.  With
+        ``gathered`` the rows of a slice already lie in few tasks and are written
+        from there, without another shuffle.
         """
         spec = TABLES[table]
         keys = list(spec.partition_by)
@@ -124,7 +126,7 @@ class Warehouse:
         rows = rows.observe(obs, F.collect_set(F.struct(*keys)).alias("written"))
         # Rebalancing on the partition keys gives each slice a few large files
         # instead of one small file per task, and splits an oversized slice.
-        rows = rows.hint("rebalance", *keys)
+        rows = rows if gathered else rows.hint("rebalance", *keys)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*keys).parquet(self.path(table))
         try:

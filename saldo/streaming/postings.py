@@ -29,9 +29,15 @@ from saldo.session import stored
 from saldo.streaming import batch_name
 
 
+# Into how many tasks the accounts of one day are dealt when its changes are added up.
+DAY_SLICES = 8
+
+
 def _changes(store: MartStore, dates: list[dt.date]) -> DataFrame:
+    """Turnover of the days over all changes, with the rows of a day in few tasks: one shuffle serves the sums and the writing."""
     d = store.wh.read("dm_turnover_delta").where(F.col("on_date").isin(*dates))
-    return d.groupBy("on_date", "account_rk", "currency_rk").agg(
+    d = d.withColumn("slice", F.pmod(F.xxhash64("account_rk"), F.lit(DAY_SLICES))).repartition("on_date", "slice")
+    return d.groupBy("on_date", "slice", "account_rk", "currency_rk").agg(
         F.sum("credit_amount").alias("credit_amount"), F.sum("credit_amount_rub").alias("credit_amount_rub"),
         F.sum("debet_amount").alias("debet_amount"), F.sum("debet_amount_rub").alias("debet_amount_rub"))
 
@@ -45,7 +51,7 @@ def apply_postings(store: MartStore, postings: DataFrame, rates: DataFrame, name
     if not dates:
         return
     store.wh.replace_slices("dm_turnover_delta", changes.withColumn("change_id", F.lit(name)), [(d, name) for d in dates])
-    store.wh.replace_slices("dm_account_turnover_f", _changes(store, dates), [(d,) for d in dates])
+    store.wh.replace_slices("dm_account_turnover_f", _changes(store, dates), [(d,) for d in dates], gathered=True)
 
 
 def run_in_batches(postings: DataFrame, checkpoint: str, fold_in: Callable[[DataFrame, str], object]) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Physical plans: no cartesian products, nested-loop joins, Python UDFs or single-partition exchanges."""
 
+import datetime as dt
 import importlib
 import inspect
 
@@ -8,7 +9,10 @@ import pytest
 from saldo.jobs import marts
 from saldo.operators import balances as B
 from saldo.operators import turnover as TO
+from saldo.plans.backfill import MartStore
+from saldo.plans.storage import Warehouse
 from saldo.sources.tables import Ledger
+from saldo.streaming.postings import apply_postings
 
 # Jobs whose result is computed by one lazy plan (storing jobs and loaders run
 # several writes, and their stages are covered by the operators they call).
@@ -70,3 +74,21 @@ def test_signed_movement_looks_versions_up_without_listing_their_days(spark, sma
     plan = _plan(marts.signed_daily_movement(spark, small))
     assert "explode(sequence" not in plan
     assert "SortMergeJoin [account_rk" in plan
+
+
+def test_stored_turnover_is_written_without_another_shuffle(spark, small, tmp_path, monkeypatch):
+    lg, store, day, writes = Ledger.from_folder(spark, small), MartStore(spark, str(tmp_path)), dt.date(2025, 1, 15), []
+    write = Warehouse.replace_slices
+
+    def noted(wh, table, rows, slices, gathered=False):
+        writes.append((table, gathered))
+        write(wh, table, rows, slices, gathered)
+
+    monkeypatch.setattr(Warehouse, "replace_slices", noted)
+    expected = TO.legacy_turnover(lg.postings, lg.rates, day, day)
+    store.write_turnover(expected, day, day)
+    apply_postings(store, lg.postings, lg.rates, "again", day, day)
+    assert writes == [("dm_turnover_delta", False), ("dm_account_turnover_f", True)] * 2
+    # The same postings came once with the base and once as a batch.
+    twice = expected.selectExpr("sum(credit_amount) * 2", "count(*)").first()
+    assert tuple(store.turnover().selectExpr("sum(credit_amount)", "count(*)").first()) == tuple(twice)
