@@ -45,12 +45,10 @@ FROM running GROUP BY 1, 2 HAVING alerted_at IS NOT NULL
 def debit_arrivals(postings: DataFrame, rates: DataFrame) -> DataFrame:
     """Rouble debits and number of postings per business day, account and time of arrival, at the rate in force that day."""
     lo, hi = date_bounds(postings, "oper_date")
-    sums = postings.groupBy(F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk"), "currency_rk", "loaded_at").agg(
-        F.sum("debet_amount").alias("debet_amount"), F.count(F.lit(1)).alias("n_postings")
-    )
-    rated = with_rate(sums, validity_rate_lookup(rates, lo or "1970-01-01", hi or "1970-01-01"), "on_date", "currency_rk")
-    return rated.groupBy("on_date", "account_rk", "loaded_at").agg(
-        money(F.coalesce(F.sum(F.col("debet_amount") * F.col("rate")), F.lit(0))).alias("debet_amount_rub"), F.sum("n_postings").alias("n_postings")
+    # Few postings arrive at one moment, so summing them before they are converted would only add a shuffle.
+    rated = with_rate(postings, validity_rate_lookup(rates, lo or "1970-01-01", hi or "1970-01-01"), "oper_date", "currency_rk")
+    return rated.groupBy(F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk"), "loaded_at").agg(
+        money(F.coalesce(F.sum(F.col("debet_amount") * F.col("rate")), F.lit(0))).alias("debet_amount_rub"), F.count(F.lit(1)).alias("n_postings")
     )
 
 
@@ -59,7 +57,8 @@ def limit_alerts(arrivals: DataFrame, limit: Decimal = LIMIT) -> DataFrame:
 
     Debits that arrive at one moment are added together before comparing.
     """
-    moments = arrivals.groupBy("on_date", "account_rk", "loaded_at").agg(F.sum("debet_amount_rub").alias("rub"), F.sum("n_postings").alias("n"))
+    # Dealt by account and day at once, as the running totals need it, the rows are shuffled only once.
+    moments = arrivals.repartition("on_date", "account_rk").groupBy("on_date", "account_rk", "loaded_at").agg(F.sum("debet_amount_rub").alias("rub"), F.sum("n_postings").alias("n"))
     running = F.sum("rub").over(Window.partitionBy("on_date", "account_rk").orderBy("loaded_at"))
     return moments.withColumn("above", running > F.lit(limit)).groupBy("on_date", "account_rk").agg(
         F.min(F.when(F.col("above"), F.col("loaded_at"))).alias("alerted_at"), money(F.sum("rub")).alias("total_rub"), F.sum("n").alias("n_postings")

@@ -1,6 +1,7 @@
 """Physical plans: no cartesian products, nested-loop joins, Python UDFs or single-partition exchanges."""
 
 import datetime as dt
+import re
 import importlib
 import inspect
 
@@ -11,7 +12,9 @@ from saldo.operators import balances as B
 from saldo.operators import turnover as TO
 from saldo.plans.backfill import MartStore
 from saldo.plans.storage import Warehouse
+from saldo.schemas import DEBIT_ARRIVALS
 from saldo.sources.tables import Ledger
+from saldo.streaming.limits import debit_arrivals, limit_alerts
 from saldo.streaming.postings import apply_postings
 
 # Jobs whose result is computed by one lazy plan (storing jobs and loaders run
@@ -76,6 +79,15 @@ def test_signed_movement_looks_versions_up_without_listing_their_days(spark, sma
     assert "SortMergeJoin [account_rk" in plan
 
 
+def test_arrivals_and_alerts_take_one_shuffle_each(spark, small):
+    lg = Ledger.from_folder(spark, small)
+    arrivals = debit_arrivals(lg.postings, lg.rates)
+    assert len(re.findall(r"hashpartitioning\([^)]*loaded_at", _plan(arrivals))) == 1
+    made_up = spark.createDataFrame([], DEBIT_ARRIVALS)
+    assert _plan(limit_alerts(made_up.union(spark.range(9).selectExpr(
+        "DATE '2025-01-01'", "id", "TIMESTAMP '2025-01-02'", "CAST(1 AS DECIMAL(38,6))", "id", "'x'")))).count("hashpartitioning(") == 1
+
+
 def test_stored_turnover_is_written_without_another_shuffle(spark, small, tmp_path, monkeypatch):
     lg, store, day, writes = Ledger.from_folder(spark, small), MartStore(spark, str(tmp_path)), dt.date(2025, 1, 15), []
     write = Warehouse.replace_slices
