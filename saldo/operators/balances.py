@@ -75,7 +75,7 @@ def opening_seed(balances: DataFrame, rates: DataFrame, opening: str | dt.date,
 def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
                  lo: str | dt.date, hi: str | dt.date,
                  asset: str = ASSET, liability: str = LIABILITY, with_version: bool = False,
-                 own_starts: bool = False) -> DataFrame:
+                 own_starts: bool = False, in_runs: bool = False) -> DataFrame:
     """Balance mart rows for every valid account version and day of lo..hi.
 
     ``seed`` holds balances dated lo - 1 (on_date, account_rk, balance_out,
@@ -87,7 +87,8 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
     (account_number, char_type, currency_rk, currency_code) are appended, so
     callers need no second join with the calendar.  With ``own_starts`` each
     account has its seed on the day before its own first day, and neither
-    versions nor turnover before that day.
+    versions nor turnover before that day.  With ``in_runs`` a balance that holds
+    for several days is one row, from ``on_date`` to ``last_date``.
     """
     lo_c, hi_c = as_date(lo), as_date(hi)
     z = F.lit(0).cast(MONEY)
@@ -138,12 +139,17 @@ def roll_forward(accounts: DataFrame, seed: DataFrame, turnover: DataFrame,
     # A balance holds until the day before the account's next row, or until its version ends.
     until = F.least(F.col("v.last"), F.col("next_day") - 1)
     is_known = F.col("v.sign").isNotNull()
-    return held.where((F.col("day") <= F.col("v.last")) & (F.col("day") <= until)).select(
-        F.explode(F.sequence("day", until)).alias("day"), "account_rk",
+    runs = held.where((F.col("day") <= F.col("v.last")) & (F.col("day") <= until))
+    balances = [
+        "account_rk",
         money(F.when(is_known, F.col("sum") - F.col("before.sum"))).alias("balance_out"),
         money(F.when(is_known, F.col("sum_rub") - F.col("before.sum_rub"))).alias("balance_out_rub"),
         *[F.col(f"v.{c}").alias(c) for c in attributes],
-    ).withColumn("day", from_day_number(F.col("day"))).withColumnRenamed("day", "on_date")
+    ]
+    if in_runs:
+        return runs.select(from_day_number(F.col("day")).alias("on_date"), from_day_number(until).alias("last_date"), *balances)
+    return runs.select(F.explode(F.sequence("day", until)).alias("day"), *balances).withColumn(
+        "day", from_day_number(F.col("day"))).withColumnRenamed("day", "on_date")
 
 
 def balance_step(accounts: DataFrame, previous: DataFrame, turnover: DataFrame, d: str | dt.date,

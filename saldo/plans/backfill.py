@@ -79,7 +79,10 @@ class MartStore:
         self.wh.replace_slices("dm_account_turnover_f", turnover, [(d,) for d in days], gathered="currency_rk" in turnover.columns)
 
     def write_balances(self, balances: DataFrame, lo: dt.date, hi: dt.date) -> None:
-        self.wh.replace_slices("dm_account_balance_f", balances, [(d,) for d in days_between(lo, hi)])
+        """Replace the balances of lo..hi; with a column ``last_date`` a row stands for each day from ``on_date`` to that day."""
+        in_runs = "last_date" in balances.columns
+        rows = _spread_over_days(balances) if in_runs else balances
+        self.wh.replace_slices("dm_account_balance_f", rows, [(d,) for d in days_between(lo, hi)], gathered=in_runs)
 
     def turnover(self) -> DataFrame:
         return self.wh.read("dm_account_turnover_f")
@@ -88,6 +91,15 @@ class MartStore:
         return self.wh.read("dm_account_balance_f")
 
 
+def _spread_over_days(runs: DataFrame) -> DataFrame:
+    """One row a day, with the rows of a day in few tasks: runs are cut by week, gathered, and only then spread over their days."""
+    first, last = F.unix_date("on_date"), F.unix_date("last_date")
+    weeks = F.sequence(F.floor(first / 7), F.floor(last / 7))
+    cut = runs.withColumn("week", F.explode(weeks)).hint("rebalance", "week")
+    days = F.sequence(F.greatest(first, F.col("week") * 7), F.least(last, F.col("week") * 7 + 6))
+    return cut.withColumn("day", F.explode(days)).withColumn("on_date", F.date_from_unix_date(F.col("day").cast("int"))).drop("last_date", "week", "day")
+
+
 def backfill(store: MartStore, lg: Ledger, opening: str | dt.date, hi: str | dt.date,
              debit_to: str = "credit_account", stretch_days: int = STRETCH_DAYS) -> None:
     """Store the opening balance, daily turnover and daily balances for opening+1 .. hi.
@@ -120,7 +132,7 @@ def restate_balances(store: MartStore, accounts: DataFrame, start: dt.date, hi:
     """Recompute the balances of start .. hi from the stored turnover and the stored balances of start - 1."""
     turnover = store.turnover().where(F.col("on_date").between(F.lit(start), F.lit(hi)))
     seed = store.balances().where(F.col("on_date") == F.lit(start - dt.timedelta(days=1)))
-    store.write_balances(B.roll_forward(accounts, seed, turnover, start, hi), start, hi)
+    store.write_balances(B.roll_forward(accounts, seed, turnover, start, hi, in_runs=True), start, hi)
 
 
 def resume(store: MartStore, lg: Ledger, opening: str | dt.date, hi: str | dt.date) -> dt.date | None:

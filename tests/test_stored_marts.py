@@ -88,6 +88,14 @@ def test_late_postings_leave_other_accounts_files_alone(spark, monkeypatch):
     assert marts.fold_in(late.limit(0), lg.accounts, lg.rates, "none") == []
 
 
+def test_runs_of_balances_are_written_for_each_of_their_days(spark):
+    store, last = _store(spark), dt.date(2025, 1, 20)
+    runs = [(dt.date(2025, 1, 1), dt.date(2025, 1, 1), 7, Decimal(1)), (dt.date(2025, 1, 2), last, 7, Decimal(2))]
+    rows = spark.createDataFrame(runs, "on_date date, last_date date, account_rk long, balance_out decimal(38,6)")
+    store.write_balances(rows.withColumn("balance_out_rub", rows["balance_out"]), FIRST, last)
+    assert _balances(store) == {1: 1, **dict.fromkeys(range(2, 21), 2)}
+
+
 def test_replayed_batch_counts_once(spark):
     store, lg = _store(spark), _ledger(spark, [_posting(2, 10)])
     BF.backfill(store, lg, OPENING, LAST)
