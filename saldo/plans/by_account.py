@@ -4,7 +4,9 @@ Accounts are dealt over a fixed number of parts, and each part is stored on its
 own.  Turnover is kept as changes: what a backfill found, and what each later
 load added.  Folding in a load stores its turnover under the load's name and then
 rewrites the balances of the parts that hold a touched account, each account from
-its own earliest day on.  Files of other parts are not written.
+its own earliest day on.  Files of other parts are not written.  A balance that
+holds for several days is stored as one row with its first and last day, so what a
+load writes grows with the postings and not with the days that follow them.
 
 Both steps replace what an earlier try of the same load wrote, and balances start
 from a day that the load leaves as it is, so a stopped load is simply run again.
@@ -56,7 +58,9 @@ class AccountMarts:
 
     def balances(self) -> DataFrame:
         """Daily balances; ``restated`` marks those that a later load than the backfill wrote."""
-        return self.wh.read(BALANCES).select("on_date", "account_rk", "balance_out", "balance_out_rub", (F.col("change_id") != BASE).alias("restated"))
+        return self.wh.read(BALANCES).select(
+            F.explode(F.sequence("on_date", "last_date")).alias("on_date"), "account_rk", "balance_out", "balance_out_rub",
+            (F.col("change_id") != BASE).alias("restated"))
 
     def backfill(self, lg: Ledger) -> None:
         """Store the opening balances and all turnover and balances, with the legacy rules."""
@@ -66,8 +70,9 @@ class AccountMarts:
         turnover = TO.legacy_turnover(lg.postings, lg.rates, self.lo, self.hi)
         self.wh.replace_slices(TURNOVER, self._dealt(turnover, BASE), [(p, BASE) for p in parts])
         seed = stored(B.opening_seed(lg.balances, lg.rates, self.opening), "opening")
-        rolled = B.roll_forward(lg.accounts, seed, self.wh.read(TURNOVER), self.lo, self.hi)
-        self.wh.replace_slices(BALANCES, self._dealt(seed.unionByName(rolled), BASE), [(p,) for p in parts])
+        rolled = B.roll_forward(lg.accounts, seed, self.wh.read(TURNOVER), self.lo, self.hi, in_runs=True)
+        rows = seed.withColumn("last_date", F.col("on_date")).unionByName(rolled)
+        self.wh.replace_slices(BALANCES, self._dealt(rows, BASE), [(p,) for p in parts])
 
     def fold_in(self, postings: DataFrame, accounts: DataFrame, rates: DataFrame, load: str) -> list[int]:
         """Add late postings under the name ``load``; returns the parts that were rewritten.
@@ -84,13 +89,15 @@ class AccountMarts:
 
         first = touched.select("account_rk", "first_day")
         before = self.wh.read(BALANCES).where(F.col("account_part").isin(parts)).join(first, "account_rk", "left")
-        seed = before.where(F.col("on_date") == F.date_sub("first_day", 1)).select("on_date", "account_rk", "balance_out", "balance_out_rub")
+        day_before = F.date_sub("first_day", 1)
+        seed = before.where(day_before.between(F.col("on_date"), F.col("last_date"))).select(
+            day_before.alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
         turnover = self.wh.read(TURNOVER).where(F.col("account_part").isin(parts)).join(first, "account_rk").where("on_date >= first_day")
         versions = accounts.join(first, "account_rk").where(F.col(END).isNull() | (F.col(END) >= F.col("first_day")))
         versions = versions.withColumn(START, F.greatest(START, "first_day")).drop("first_day")
-        restated = B.roll_forward(versions, seed, turnover, self.lo, self.hi, own_starts=True)
+        restated = B.roll_forward(versions, seed, turnover, self.lo, self.hi, own_starts=True, in_runs=True)
 
-        kept = before.where("first_day IS NULL OR on_date < first_day").drop("first_day")
+        kept = before.where("first_day IS NULL OR on_date < first_day").withColumn("last_date", F.least("last_date", day_before)).drop("first_day")
         # Written aside first: the parts are replaced only once all their rows are there.
         self.wh.replace_slices(BALANCES, stored(kept.unionByName(self._dealt(restated, load)), "restated-parts"), [(p,) for p in parts])
         return parts

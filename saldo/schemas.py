@@ -131,8 +131,10 @@ DM_ACCOUNT_BALANCE_F = T.StructType([
 
 # The same marts kept by account: each row says which load wrote it.
 TURNOVER_BY_ACCOUNT = T.StructType([*TURNOVER_DELTA.fields, _f("account_part", T.IntegerType(), False)])
+# A balance is stored once for all the days on which it holds, on_date to last_date.
 BALANCE_BY_ACCOUNT = T.StructType([
     *DM_ACCOUNT_BALANCE_F.fields,
+    _f("last_date", T.DateType(), False),
     _f("change_id", T.StringType(), False),
     _f("account_part", T.IntegerType(), False),
 ])

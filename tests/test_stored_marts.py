@@ -88,6 +88,22 @@ def test_late_postings_leave_other_accounts_files_alone(spark, monkeypatch):
     assert marts.fold_in(late.limit(0), lg.accounts, lg.rates, "none") == []
 
 
+def test_balance_is_stored_once_for_the_days_on_which_it_holds(spark):
+    lg = _ledger(spark, [_posting(2, 10)])
+    marts = AccountMarts(spark, fresh_folder(spark, "test-by-account"), OPENING, LAST, parts=2)
+    marts.backfill(lg)
+
+    def stored_runs():
+        rows = marts.wh.read("dm_balance_by_account").where("account_rk = 7").orderBy("on_date", "account_part").collect()
+        return [(r["on_date"], r["last_date"], int(r["balance_out"])) for r in rows]
+
+    day = [OPENING + dt.timedelta(days=i) for i in range(7)]
+    assert stored_runs() == [(OPENING, OPENING, 100), (day[1], day[1], 100), (day[2], LAST, 110)]
+    # A late posting cuts the run that holds on its day.
+    marts.fold_in(spark.createDataFrame([_posting(4, 3)], FT_POSTING_F), lg.accounts, lg.rates, "late")
+    assert stored_runs() == [(OPENING, OPENING, 100), (day[1], day[1], 100), (day[2], day[3], 110), (day[4], LAST, 113)]
+
+
 def test_runs_of_balances_are_written_for_each_of_their_days(spark):
     store, last = _store(spark), dt.date(2025, 1, 20)
     runs = [(dt.date(2025, 1, 1), dt.date(2025, 1, 1), 7, Decimal(1)), (dt.date(2025, 1, 2), last, 7, Decimal(2))]
